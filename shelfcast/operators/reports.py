@@ -20,6 +20,15 @@ def _double(c):
     return c.cast("double")
 
 
+def _mean(name: str) -> F.Column:
+    """Mean of the non-NULL values as a double, computed on doubles.
+
+    Spark's decimal mean at precision 38 keeps too few decimal places, so decimal
+    columns are averaged as doubles.
+    """
+    return F.avg(F.col(name).cast("double"))
+
+
 def kpi_summary(fact: DataFrame, average: str = "row") -> DataFrame:
     """Headline KPIs in one row.
 
@@ -31,7 +40,7 @@ def kpi_summary(fact: DataFrame, average: str = "row") -> DataFrame:
     totals = fact.agg(
         F.sum("revenue").cast(schemas.REVENUE).alias("total_revenue"),
         F.sum("units_sold").cast("bigint").alias("total_units"),
-        _double(F.avg("revenue")).alias("avg_weekly_revenue"),
+        _mean("revenue").alias("avg_weekly_revenue"),
         _double(F.avg("units_sold")).alias("avg_weekly_units"),
         F.count_distinct("item_id").alias("unique_items"),
         F.count_distinct("store_id").alias("unique_stores"),
@@ -44,7 +53,7 @@ def kpi_summary(fact: DataFrame, average: str = "row") -> DataFrame:
         F.sum("revenue").alias("week_revenue"), F.sum("units_sold").alias("week_units")
     )
     weekly_avg = weekly.agg(
-        _double(F.avg("week_revenue")).alias("avg_weekly_revenue"),
+        _mean("week_revenue").alias("avg_weekly_revenue"),
         _double(F.avg("week_units")).alias("avg_weekly_units"),
         F.lit(1).alias("_one"),
     )
@@ -85,7 +94,7 @@ def _promo_measures(features: DataFrame) -> DataFrame:
         F.count_if(deep).alias("threshold_promo_weeks"),
         F.avg(dev).alias("avg_price_deviation"),
         _double(F.avg("units_sold")).alias("avg_units"),
-        _double(F.avg("revenue")).alias("avg_revenue"),
+        _mean("revenue").alias("avg_revenue"),
     )
 
 
@@ -184,7 +193,7 @@ def category_weekly_kpis(fact: DataFrame) -> DataFrame:
     return fact.groupBy("cat_id", "dept_id", "wm_yr_wk").agg(
         F.sum("units_sold").cast("bigint").alias("units"),
         F.sum("revenue").cast(schemas.REVENUE).alias("revenue"),
-        _double(F.avg("sell_price")).alias("avg_price"),
+        _mean("sell_price").alias("avg_price"),
         F.count(F.lit(1)).alias("fact_rows"),
     )
 

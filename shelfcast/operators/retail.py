@@ -19,6 +19,27 @@ from shelfcast.sources.tables import day_columns
 GROUP_KEYS = ["item_id", "dept_id", "cat_id", "store_id", "state_id", "wm_yr_wk"]
 SERIES_KEYS = ["item_id", "store_id"]
 PRICE_KEYS = ["store_id", "item_id", "wm_yr_wk"]
+# Order of a series' weekly rows: by week start, then by the remaining fact columns, so
+# rows sharing a week start (repeated or corrected prices, NULL-key variants of a group)
+# always come in the same order.
+SERIES_ORDER = [
+    "week_start_date",
+    "sell_price",
+    "units_sold",
+    "dept_id",
+    "cat_id",
+    "state_id",
+    "wm_yr_wk",
+    *schemas.EVENT_COLUMNS,
+    "snap_flag",
+]
+
+
+def series_order(descending: bool = False) -> list:
+    """Sort expressions of :data:`SERIES_ORDER`; descending is its exact reverse."""
+    if descending:
+        return [F.desc_nulls_last(c) for c in SERIES_ORDER]
+    return [F.asc_nulls_first(c) for c in SERIES_ORDER]
 
 
 def daily_sales(wide: DataFrame) -> DataFrame:
@@ -202,12 +223,12 @@ def weekly_fact(
 def weekly_features(fact: DataFrame) -> DataFrame:
     """Demand and price features for every weekly fact row after a series' first.
 
-    Offsets count rows of the series ordered by ``week_start_date``, not calendar weeks,
-    and trailing frames are the up to four rows before the current one. The trailing base
+    Offsets count rows of the series ordered by ``week_start_date`` (ties broken by the
+    other fact columns, see :data:`SERIES_ORDER`), not calendar weeks, and trailing frames are the up to four rows before the current one. The trailing base
     price is kept as its exact decimal sum and count. Historical price bounds span the
     whole series, later weeks included, so they are reporting columns, never model inputs.
     """
-    w = Window.partitionBy(*SERIES_KEYS).orderBy("week_start_date")
+    w = Window.partitionBy(*SERIES_KEYS).orderBy(*series_order())
     prev4 = w.rowsBetween(-4, -1)
     whole = Window.partitionBy(*SERIES_KEYS)
     price = F.col("sell_price")
