@@ -55,9 +55,8 @@ def daily_sales(wide: DataFrame) -> DataFrame:
         raise ValueError("the wide sales table has no d_<n> day columns")
     ids = schemas.SERIES_ID_COLUMNS
     names = F.array(*[F.lit(c) for c in days])
-    exploded = wide.select(
-        *ids, F.posexplode(F.array(*[F.col(c) for c in days])).alias("pos", "units_sold")
-    )
+    packed = spread_if_few_partitions(wide.select(*ids, F.array(*[F.col(c) for c in days]).alias("_units")))
+    exploded = packed.select(*ids, F.posexplode("_units").alias("pos", "units_sold"))
     return exploded.select(
         *ids,
         F.element_at(names, F.col("pos") + 1).alias("d"),
@@ -65,6 +64,20 @@ def daily_sales(wide: DataFrame) -> DataFrame:
     )
 
 
+def spread_if_few_partitions(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer partitions than cores.
+
+    Each wide row explodes into hundreds of daily rows, so a wide file read as one or
+    two splits (a single Parquet row group) would leave most cores idle. Only the packed
+    rows, one array per series, are redistributed; a large input already arrives in many
+    splits and is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def _calendar_days(calendar: DataFrame) -> DataFrame:
     cols = ["d", "date", "wm_yr_wk", *schemas.EVENT_COLUMNS, "snap_CA", "snap_TX", "snap_WI"]
     return broadcast_if_small(calendar.select(*cols))

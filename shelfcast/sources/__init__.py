@@ -4,6 +4,7 @@ from shelfcast.sources.tables import (
     TableSpec,
     read_table,
     read_source,
+    read_database_table,
     require_sources,
     check_columns,
     cast_to_spec,
@@ -14,6 +15,7 @@ __all__ = [
     "TableSpec",
     "read_table",
     "read_source",
+    "read_database_table",
     "require_sources",
     "check_columns",
     "cast_to_spec",

@@ -117,6 +117,32 @@ def require_sources(
     return frames
 
 
+def read_database_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a table of an external database in ``num_partitions`` parallel range reads.
+
+    The partition column must be numeric, date or timestamp; each task reads one stride
+    between the bounds, so no single connection carries the whole table.
+    """
+    return spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=num_partitions,
+        properties=properties or {},
+    )
+
+
 def read_table(
     spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet"
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,13 +37,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Replace the Parquet table at ``path`` with ``df``; return the rows written.
+def write_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite"
+) -> int:
+    """Write ``df`` as the Parquet table at ``path``; return the rows written.
 
-    The count is taken by an observation on the write itself, so no second pass runs.
+    ``mode="overwrite"`` replaces the table, ``mode="append"`` adds the rows to it. The
+    count is taken by an observation on the write itself, so no second pass runs.
     """
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -61,6 +65,13 @@ class Warehouse:
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
         return write_table(df, self.path(name), partition_by)
 
+    def append(self, df: DataFrame, name: str) -> int:
+        return write_table(df, self.path(name), mode="append")
+
+    def create_empty(self, spark: SparkSession, name: str, schema: T.StructType) -> None:
+        """Create (or reset) table ``name`` as an empty table with the given columns."""
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(self.path(name))
 

@@ -73,8 +73,8 @@ def test_matches_sql_odd_rows(spark, odd_dir, name):
 
 
 def test_daily_sales_long_round_trip(spark, small_dir):
-    out = retail_jobs.daily_sales_long(spark, small_dir)
+    first = retail_jobs.daily_sales_long(spark, small_dir).count()
     again = retail_jobs.daily_sales_long(spark, small_dir)
-    assert out.count() == again.count() == 84 * 731
+    assert first == again.count() == 84 * 731
     problems = compare(again, duckdb_over(small_dir), oracle_queries()["daily_sales_long"])
     assert not problems, "\n".join(problems)
