@@ -1,0 +1,148 @@
+"""Row-offset series features that stay spread when one series is very large.
+
+A window partitioned by series sends every row of a series to one task. When one series
+holds a large share of all rows (for instance through many repeated price rows), that
+task becomes the bottleneck. This path computes the same values without it:
+
+1. the rows are range-partitioned and sorted by series and series order, so a large
+   series is split across many tasks, and the result is checkpointed so every later pass
+   sees the same partitions;
+2. the last four rows of every partition are collected (four rows per partition, a bound
+   set by the partition count, not by the data);
+3. each partition computes its lags and trailing four-row statistics with the rows that
+   precede it in the same series (taken from earlier partitions) prepended;
+4. whole-series price bounds come from a map-side-combined aggregate joined back.
+
+The results equal the plain window plan row for row; the dispatcher in ``retail`` uses
+this path only when a series exceeds a row threshold.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+HALO = 4
+SERIES = ["item_id", "store_id"]
+_PART = "_part"
+_POS = "_pos"
+
+
+def _window_stats(units: pd.Series, price: pd.Series, group: list[pd.Series]) -> pd.DataFrame:
+    """Lags and trailing statistics over the previous four rows of the same group."""
+    out = pd.DataFrame(index=units.index)
+    g_units = units.groupby(group, sort=False, dropna=False)
+    for k in (1, 2, 4):
+        out[f"lag_{k}_units"] = g_units.shift(k).astype("Int64")
+    prev = [g_units.shift(k) for k in range(1, HALO + 1)]
+    stack = np.column_stack([p.to_numpy(dtype="float64", na_value=np.nan) for p in prev])
+    valid = ~np.isnan(stack)
+    n = valid.sum(axis=1)
+    sums = np.where(valid, stack, 0.0).sum(axis=1)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        mean = np.where(n > 0, sums / np.maximum(n, 1), np.nan)
+        sq = np.where(valid, (stack - mean[:, None]) ** 2, 0.0).sum(axis=1)
+        std = np.where(n > 0, np.sqrt(sq / np.maximum(n, 1)), np.nan)
+    out["rolling_4w_units_mean"] = mean
+    out["rolling_4w_units_std"] = std
+    g_price = price.groupby(group, sort=False, dropna=False)
+    out["lag_1_price"] = g_price.shift(1)
+    prev_p = [g_price.shift(k) for k in range(1, HALO + 1)]
+    p_valid = np.column_stack([p.notna().to_numpy() for p in prev_p])
+    out["price_count_4w"] = p_valid.sum(axis=1)
+    # Decimal sums stay exact: add the Decimal objects of the non-missing prices.
+    sums_p = []
+    rows = list(zip(*[p.tolist() for p in prev_p]))
+    for vals in rows:
+        present = [v for v in vals if v is not None and not (isinstance(v, float) and np.isnan(v))]
+        sums_p.append(sum(present) if present else None)
+    out["price_sum_4w"] = sums_p
+    return out
+
+
+def _last_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    last = None
+    for b in batches:
+        if len(b):
+            last = pd.concat([last, b]).tail(HALO) if last is not None else b.tail(HALO)
+    if last is not None:
+        yield last
+
+
+def _partition_features(halos: dict):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = list(batches)
+        if not frames:
+            return
+        part = pd.concat(frames, ignore_index=True)
+        if part.empty:
+            return
+        pid = int(part[_PART].iloc[0])
+        halo = halos.get(pid)
+        body = part.sort_values(_POS, kind="stable").assign(_halo=False)
+        if halo is not None and len(halo):
+            frame = pd.concat([halo.assign(_halo=True), body], ignore_index=True)
+        else:
+            frame = body.reset_index(drop=True)
+        units = frame["units_sold"].astype("Float64")
+        group = [frame["item_id"], frame["store_id"]]
+        stats = _window_stats(units, frame["sell_price"].astype(object), group)
+        result = pd.concat([frame, stats], axis=1)
+        result = result[~result["_halo"]].drop(columns=["_halo"])
+        yield result
+
+    return run
+
+
+def spread_series_windows(fact: DataFrame, order: list, partitions: int) -> DataFrame:
+    """The window columns of the weekly feature build, without a per-series task.
+
+    Returns the fact columns plus lags, trailing unit mean and deviation, lag price and
+    trailing price sum and count, for every fact row.
+    """
+    ranged = (
+        fact.repartitionByRange(partitions, *[F.col(c) for c in SERIES], *order)
+        .sortWithinPartitions(*[F.col(c) for c in SERIES], *order)
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_POS, F.monotonically_increasing_id())
+    )
+    # Materialise the partitioning once, so both passes below see identical partitions.
+    ranged = ranged.checkpoint(eager=True)
+
+    # One pass without a shuffle keeps each partition's last rows; at most
+    # HALO x partitions rows reach the driver.
+    tails = ranged.mapInPandas(_last_rows, ranged.schema).toPandas().sort_values([_PART, _POS])
+    halos: dict[int, pd.DataFrame] = {}
+    parts = sorted(tails[_PART].unique().tolist())
+    for p in parts:
+        # Rows preceding partition p in the series order: tails of earlier partitions.
+        earlier = tails[tails[_PART] < p]
+        if earlier.empty:
+            continue
+        halos[p] = earlier.tail(HALO).copy()
+
+    window_schema = T.StructType(
+        ranged.schema.fields
+        + [
+            T.StructField("lag_1_units", T.LongType()),
+            T.StructField("lag_2_units", T.LongType()),
+            T.StructField("lag_4_units", T.LongType()),
+            T.StructField("rolling_4w_units_mean", T.DoubleType()),
+            T.StructField("rolling_4w_units_std", T.DoubleType()),
+            T.StructField("lag_1_price", T.DecimalType(18, 4)),
+            T.StructField("price_count_4w", T.LongType()),
+            T.StructField("price_sum_4w", T.DecimalType(28, 4)),
+        ]
+    )
+    windowed = ranged.mapInPandas(_partition_features(halos), window_schema)
+    bounds = ranged.groupBy(*SERIES).agg(
+        F.min("sell_price").alias("historical_min_price"), F.max("sell_price").alias("historical_max_price")
+    )
+    cond = (F.col("w.item_id").eqNullSafe(F.col("b.item_id"))) & (F.col("w.store_id").eqNullSafe(F.col("b.store_id")))
+    joined = windowed.alias("w").join(bounds.alias("b"), cond, "left")
+    return joined.select("w.*", "b.historical_min_price", "b.historical_max_price").drop(_PART, _POS)

@@ -16,6 +16,8 @@ from shelfcast.sources.tables import TableSpec, cast_to_spec, require_sources
 from shelfcast.sources.warehouse import Warehouse
 
 RETAIL_SOURCES = ["retail_calendar", "sell_prices", "unit_sales_wide"]
+# A series with more weekly rows than this is split across tasks by the feature build.
+HOT_SERIES_ROWS = 2_000_000
 
 
 def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
@@ -74,9 +76,11 @@ def weekly_fact_first_event(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weekly_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and write the weekly feature table from the weekly fact."""
+    """Build and write the weekly fact, then the weekly feature table from it."""
     wh = inputs.warehouse_for(spark, source_dir)
-    wh.write(inputs.features(spark, source_dir), "weekly_features")
+    wh.write(inputs.fact(spark, source_dir, "max"), "weekly_fact")
+    features = retail.weekly_features(wh.read(spark, "weekly_fact"), hot_series_rows=HOT_SERIES_ROWS)
+    wh.write(features, "weekly_features")
     return wh.read(spark, "weekly_features")
 
 
@@ -106,7 +110,7 @@ def refresh_retail_warehouse(spark: SparkSession, source_dir: str, warehouse: Wa
     )
     fact = retail.weekly_fact(warehouse.read(spark, "daily_sales"), calendar, warehouse.read(spark, "prices"))
     counts.append(("weekly_fact", warehouse.write(fact, "weekly_fact")))
-    features = retail.weekly_features(warehouse.read(spark, "weekly_fact"))
+    features = retail.weekly_features(warehouse.read(spark, "weekly_fact"), hot_series_rows=HOT_SERIES_ROWS)
     counts.append(("weekly_features", warehouse.write(features, "weekly_features")))
     return _counts(spark, counts)
 

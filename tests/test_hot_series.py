@@ -1,0 +1,44 @@
+"""The split-series feature path gives exactly the window plan's rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+import pytest
+
+from fixtures import FACT_SCHEMA, two_item_fact
+from shelfcast.operators import retail
+from shelfcast.plans import inputs
+from shelfcast.plans.reference_sql.compare import _close, _rows
+
+
+def _same(a, b):
+    ra, rb = _rows([tuple(r) for r in a.collect()]), _rows([tuple(r) for r in b.select(*a.columns).collect()])
+    assert len(ra) == len(rb)
+    for x, y in zip(ra, rb):
+        assert all(_close(u, v, 1e-9, 1e-9) for u, v in zip(x, y)), (x, y)
+
+
+def test_hand_sized_fact(spark):
+    fact = two_item_fact(spark)
+    _same(retail.weekly_features(fact), retail.weekly_features(fact, hot_series_rows=0))
+
+
+def test_one_series_with_many_repeated_prices(spark):
+    # Made-up series whose every week carries many repeated price rows, so one series
+    # holds most rows and spans several range partitions.
+    rows = []
+    for w in range(30):
+        for copy in range(25):
+            p = Decimal("2.00") if (w + copy) % 3 else Decimal("1.80")
+            rows.append(("H", "D1", "C1", "S1", "CA", w, dt.date(2020, 1, 4) + dt.timedelta(days=7 * w),
+                         10 + w, p, p * (10 + w), None, None, None, None, 0))
+    fact = spark.createDataFrame(rows, FACT_SCHEMA).unionByName(two_item_fact(spark))
+    _same(retail.weekly_features(fact), retail.weekly_features(fact, hot_series_rows=100))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_test_tables(spark, request, folder):
+    fact = inputs.fact(spark, request.getfixturevalue(folder))
+    _same(retail.weekly_features(fact), retail.weekly_features(fact, hot_series_rows=0))
