@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.functions import pricing
+from shelfcast.operators.retail import series_order
 
 SERIES = ["item_id", "store_id"]
 
@@ -291,3 +292,39 @@ def unpriced_weeks_by_store(fact: DataFrame) -> DataFrame:
         .alias("unpriced_units"),
     )
     return m.withColumn("unpriced_share", F.col("unpriced_rows") / F.col("fact_rows"))
+
+
+def price_step_changes(features: DataFrame) -> DataFrame:
+    """Regular shelf-price changes: weeks whose price differs from the week before while
+    neither week is a promotion week.
+
+    Temporary cuts and the return from them are left out, because either the changed
+    week or the week before it is flagged as a promotion. ``prev_promo_flag`` is the flag
+    of the series' previous feature row, in the feature order.
+    """
+    w = Window.partitionBy(*SERIES).orderBy(*series_order())
+    prev = features.select(
+        *SERIES,
+        "wm_yr_wk",
+        "week_start_date",
+        "sell_price",
+        "lag_1_price",
+        "promo_flag",
+        F.lag("promo_flag", 1).over(w).alias("prev_promo_flag"),
+    )
+    changed = prev.where(
+        F.col("sell_price").isNotNull()
+        & F.col("lag_1_price").isNotNull()
+        & (F.col("lag_1_price") > 0)
+        & (F.col("sell_price") != F.col("lag_1_price"))
+        & (F.col("promo_flag") == 0)
+        & (F.coalesce(F.col("prev_promo_flag"), F.lit(0)) == 0)
+    )
+    return changed.select(
+        *SERIES,
+        "wm_yr_wk",
+        "week_start_date",
+        F.col("lag_1_price").alias("old_price"),
+        F.col("sell_price").alias("new_price"),
+        ((F.col("sell_price").cast("double") - F.col("lag_1_price").cast("double")) / F.col("lag_1_price").cast("double")).alias("change_pct"),
+    )

@@ -15,11 +15,15 @@ from shelfcast.operators import baskets, retail
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.warehouse import Warehouse
 
+# Version of the warehouse layout; tables and stream state written under another
+# version are never read, so a change of table layout starts from a clean folder.
+LAYOUT_VERSION = "v2"
+
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse folder of one source folder, below the shared checkpoint folder."""
     tag = re.sub(r"[^A-Za-z0-9]+", "_", source_dir.strip("/")) or "root"
-    return Warehouse.under_checkpoint(spark, "warehouse", tag)
+    return Warehouse.under_checkpoint(spark, "warehouse", LAYOUT_VERSION, tag)
 
 
 def raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -503,6 +503,18 @@ WITH v AS (
 SELECT * FROM v"""
 
 
+PRICE_STEP_CHANGES = _with(_FACT, _FEATURES) + f"""
+, p AS (
+    SELECT *, LAG(promo_flag, 1) OVER (PARTITION BY item_id, store_id ORDER BY {_SERIES_ORDER}) AS prev_promo_flag
+    FROM features
+)
+SELECT item_id, store_id, wm_yr_wk, week_start_date, lag_1_price AS old_price, sell_price AS new_price,
+       (CAST(sell_price AS DOUBLE) - CAST(lag_1_price AS DOUBLE)) / CAST(lag_1_price AS DOUBLE) AS change_pct
+FROM p
+WHERE sell_price IS NOT NULL AND lag_1_price IS NOT NULL AND lag_1_price > 0 AND sell_price <> lag_1_price
+  AND promo_flag = 0 AND COALESCE(prev_promo_flag, 0) = 0"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL for every query stated here."""
     return {
@@ -519,6 +531,7 @@ def oracle_queries() -> dict[str, str]:
         "promo_pressure_threshold": PROMO_PRESSURE_THRESHOLD,
         "promo_rollup_by_series": PROMO_ROLLUP_BY_SERIES,
         "store_weekly_kpis": STORE_WEEKLY_KPIS,
+        "price_step_changes": PRICE_STEP_CHANGES,
         "category_weekly_kpis": CATEGORY_WEEKLY_KPIS,
         "snap_week_units": SNAP_WEEK_UNITS,
         "promo_week_lift": PROMO_WEEK_LIFT,

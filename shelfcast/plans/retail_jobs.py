@@ -167,6 +167,11 @@ def promo_rollup_by_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.promo_rollup_by_series(inputs.features(spark, source_dir))
 
 
+def price_step_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regular (non-promotional) shelf-price changes of every series."""
+    return reports.price_step_changes(inputs.features(spark, source_dir))
+
+
 def store_weekly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units, revenue and active items per store and week."""
     return reports.store_weekly_kpis(inputs.fact(spark, source_dir))

@@ -21,6 +21,7 @@ JOBS = {
     "promo_pressure_threshold": retail_jobs.promo_pressure_threshold,
     "promo_rollup_by_series": retail_jobs.promo_rollup_by_series,
     "store_weekly_kpis": retail_jobs.store_weekly_kpis,
+    "price_step_changes": retail_jobs.price_step_changes,
     "category_weekly_kpis": retail_jobs.category_weekly_kpis,
     "snap_week_units": retail_jobs.snap_week_units,
     "promo_week_lift": retail_jobs.promo_week_lift,

@@ -149,3 +149,11 @@ def test_single_week_gives_no_split(spark):
     feats = retail.weekly_features(two_item_fact(spark, last_week=2))
     assert modeling.train_cutoff_week(feats).first()["max_train_week"] is None
     assert modeling.time_split(feats).count() == 0
+
+
+def test_price_step_changes(spark):
+    # Made-up prices: a temporary cut (2.00 -> 1.60 -> 2.00) and a regular step to 2.40.
+    feats = retail.weekly_features(flat_price_fact(spark, ["2.00", "2.00", "2.00", "2.00", "1.60", "2.00", "2.00", "2.40", "2.40"]))
+    rows = reports.price_step_changes(feats).collect()
+    assert [(r["wm_yr_wk"], float(r["old_price"]), float(r["new_price"])) for r in rows] == [(8, 2.0, 2.4)]
+    assert math.isclose(rows[0]["change_pct"], 0.2)
