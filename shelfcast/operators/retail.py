@@ -73,8 +73,13 @@ def spread_if_few_partitions(df: DataFrame) -> DataFrame:
     rows, one array per series, are redistributed; a large input already arrives in many
     splits and is left as it is.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return df
+    if current < target:
         return df.repartition(target)
     return df
 

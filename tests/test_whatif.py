@@ -117,3 +117,39 @@ def test_missing_feature_column_is_named(spark):
         assert "snap_flag" in str(e)
     else:
         raise AssertionError("missing feature column not reported")
+
+
+def test_history_records_round_trip(spark, small_dir):
+    from shelfcast.plans import inputs
+
+    feats = inputs.features(spark, small_dir)
+    history = scenarios.forecast_history(feats, linear_scorer())
+    records = scenarios.forecast_history_records(history).collect()
+    rows = {}
+    for r in history.collect():
+        d = r.asDict()
+        d["week_start_date"] = d["week_start_date"].isoformat()
+        rows.setdefault((d.pop("item_id"), d.pop("store_id")), []).append(d)
+    assert len(records) == len(rows)
+    for rec in records:
+        payload = json.loads(rec["payload"])
+        key = (payload["item_id"], payload["store_id"])
+        assert key == (rec["item_id"], rec["store_id"])
+        got = payload["rows"]
+        assert [g["week_start_date"] for g in got] == sorted(g["week_start_date"] for g in got)
+        def norm(x):
+            return sorted(tuple((k, None if v is None else round(float(v), 9) if isinstance(v, (int, float)) else v)
+                                for k, v in sorted(e.items())) for e in x)
+        assert norm(got) == norm(rows[key])
+
+
+def test_feature_matrix_brute_force(spark):
+    from shelfcast.operators import modeling
+
+    split = modeling.time_split(retail.weekly_features(two_item_fact(spark)))
+    matrix = {r["wm_yr_wk"]: r for r in modeling.demand_feature_matrix(split).collect()}
+    for r in split.collect():
+        want = [0.0 if r[c] is None else float(r[c]) for c in schemas.DEMAND_FEATURES]
+        got = matrix[r["wm_yr_wk"]]
+        assert got["features"] == want
+        assert got["label"] == float(r["units_sold"]) and got["split"] == r["split"]
