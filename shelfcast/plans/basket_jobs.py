@@ -38,9 +38,12 @@ def _check_primary_key(df: DataFrame, table: str, key: str) -> None:
         raise ValueError(f"{table}.{key} has NULL or repeated values, e.g. {first[0][key]!r}")
 
 
-def load_baskets(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> DataFrame:
-    """Check all six basket sources, enforce their primary keys, write six raw tables."""
-    src = require_sources(spark, source_dir, list(BASKET_TABLES))
+def load_baskets(spark: SparkSession, source_dir: str, warehouse: Warehouse, fmt: str = "parquet") -> DataFrame:
+    """Check all six basket sources, enforce their primary keys, write six raw tables.
+
+    ``fmt`` is the source format: ``parquet`` or headered ``csv`` (``<table>.csv``).
+    """
+    src = require_sources(spark, source_dir, list(BASKET_TABLES), fmt)
     typed = {name: cast_to_spec(df, TableSpec.of(name)) for name, df in src.items()}
     for name, (table, key) in BASKET_TABLES.items():
         if key is not None:

@@ -515,6 +515,51 @@ WHERE sell_price IS NOT NULL AND lag_1_price IS NOT NULL AND lag_1_price > 0 AND
   AND promo_flag = 0 AND COALESCE(prev_promo_flag, 0) = 0"""
 
 
+_FEATURE_LIST = [
+    "lag_1_units", "lag_2_units", "lag_4_units", "rolling_4w_units_mean", "rolling_4w_units_std",
+    "sell_price", "lag_1_price", "rolling_4w_price_mean", "price_change_pct_1w", "price_vs_rolling_4w_pct",
+    "promo_flag", "discount_pct", "snap_flag",
+]
+
+
+def _array_of(exprs: list[str]) -> str:
+    return "[" + ", ".join(f"COALESCE(CAST({e} AS DOUBLE), 0.0)" for e in exprs) + "]"
+
+
+DEMAND_FEATURE_MATRIX = _with(_FACT, _FEATURES, _WEEKS_RANKED) + f"""
+SELECT item_id, store_id, wm_yr_wk, split, {_array_of(_FEATURE_LIST)} AS features,
+       CAST(units_sold AS DOUBLE) AS label
+FROM split_rows"""
+
+_SCENARIO_EXPRS = [
+    "lag_1_units", "lag_2_units", "lag_4_units", "rolling_4w_units_mean", "rolling_4w_units_std",
+    "new_price", "lp", "b", "(CAST(new_price AS DOUBLE) - lp) / lp", "(CAST(new_price AS DOUBLE) - b) / b",
+    "promo", "CASE WHEN promo = 1 THEN (b - CAST(new_price AS DOUBLE)) / b ELSE 0.0 END", "snap_flag",
+]
+
+SCENARIO_FEATURE_ROWS = _with(_FACT, _FEATURES, _LATEST) + f"""
+, ok AS (
+    SELECT r.request_id, r.new_price, l.*
+    FROM price_requests r JOIN latest l ON r.item_id = l.item_id AND r.store_id = l.store_id
+    WHERE r.new_price IS NOT NULL AND l.sell_price IS NOT NULL AND l.sell_price > 0
+      AND r.new_price >= CAST(ROUND(l.sell_price * 0.85, 4) AS DECIMAL(18,4))
+      AND r.new_price <= CAST(ROUND(l.sell_price * 1.15, 4) AS DECIMAL(18,4))
+),
+sc AS (
+    SELECT *,
+           CAST(CASE WHEN lag_1_price IS NULL OR lag_1_price <= 0 THEN sell_price ELSE lag_1_price END AS DOUBLE) AS lp,
+           CASE WHEN rolling_4w_price_mean IS NULL OR rolling_4w_price_mean <= 0 THEN CAST(sell_price AS DOUBLE)
+                ELSE rolling_4w_price_mean END AS b,
+           CASE WHEN rolling_4w_price_mean IS NULL OR rolling_4w_price_mean <= 0
+                THEN CASE WHEN new_price < sell_price THEN 1 ELSE 0 END
+                ELSE CASE WHEN new_price * price_count_4w < price_sum_4w THEN 1 ELSE 0 END END AS promo
+    FROM ok
+)
+SELECT request_id, 'baseline' AS kind, {_array_of(_FEATURE_LIST)} AS features FROM ok
+UNION ALL
+SELECT request_id, 'scenario' AS kind, {_array_of(_SCENARIO_EXPRS)} AS features FROM sc"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL for every query stated here."""
     return {
@@ -544,6 +589,8 @@ def oracle_queries() -> dict[str, str]:
         "time_split": TIME_SPLIT,
         "split_summary": SPLIT_SUMMARY,
         "naive_baseline_metrics": NAIVE_BASELINE_METRICS,
+        "demand_feature_matrix": DEMAND_FEATURE_MATRIX,
+        "scenario_feature_rows": SCENARIO_FEATURE_ROWS,
         "latest_feature_row": LATEST_FEATURE_ROW,
         "price_request_validation": PRICE_REQUEST_VALIDATION,
         "retail_key_violations": RETAIL_KEY_VIOLATIONS,

@@ -24,9 +24,9 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, "table_name STRING, row_count BIGINT")
 
 
-def _reference_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def _reference_tables(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """calendar, prices and series_meta, read by name and cast strictly."""
-    src = require_sources(spark, source_dir, RETAIL_SOURCES)
+    src = require_sources(spark, source_dir, RETAIL_SOURCES, fmt)
     calendar = cast_to_spec(src["retail_calendar"], TableSpec.of("retail_calendar"))
     calendar = calendar.withColumnsRenamed({"snap_CA": "snap_ca", "snap_TX": "snap_tx", "snap_WI": "snap_wi"})
     prices = cast_to_spec(src["sell_prices"], TableSpec.of("sell_prices"))
@@ -36,9 +36,14 @@ def _reference_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFra
     return {"calendar": calendar, "prices": prices, "series_meta": series_meta}
 
 
-def ingest_retail_reference_into(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> DataFrame:
-    """Write calendar, prices and series_meta to ``warehouse``; rows written per table."""
-    rows = [(name, warehouse.write(df, name)) for name, df in _reference_tables(spark, source_dir).items()]
+def ingest_retail_reference_into(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse, fmt: str = "parquet"
+) -> DataFrame:
+    """Write calendar, prices and series_meta to ``warehouse``; rows written per table.
+
+    ``fmt`` is the source format: ``parquet`` or headered ``csv`` (``<table>.csv``).
+    """
+    rows = [(name, warehouse.write(df, name)) for name, df in _reference_tables(spark, source_dir, fmt).items()]
     return _counts(spark, rows)
 
 

@@ -102,3 +102,25 @@ def test_empty_typed_tables_then_append(spark, small_dir, scratch):
     prices = cast_to_spec(read_source(spark, f"{small_dir}/sell_prices.parquet"), TableSpec.of("sell_prices"))
     n = wh.append(prices, "sell_prices")
     assert wh.read(spark, "sell_prices").count() == n == prices.count()
+
+
+def test_csv_sources_load_like_parquet(spark, small_dir, scratch):
+    src = f"{scratch}/csv"
+    os.makedirs(src)
+    for t in ["basket_orders", "order_lines_prior", "order_lines_train", "products", "aisles", "departments"]:
+        tmp = f"{scratch}/tmp_{t}"
+        (
+            spark.read.parquet(f"{small_dir}/{t}.parquet").coalesce(1).write.option("header", True)
+            .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(tmp)
+        )
+        part = [f for f in os.listdir(tmp) if f.endswith(".csv")][0]
+        shutil.copy(f"{tmp}/{part}", f"{src}/{t}.csv")
+    from_csv = Warehouse(f"{scratch}/wh_csv")
+    from_parquet = Warehouse(f"{scratch}/wh_parquet")
+    assert _counts(load_baskets(spark, src, from_csv, "csv")) == _counts(load_baskets(spark, small_dir, from_parquet))
+    for table in ["raw_orders", "raw_products", "raw_order_products_prior"]:
+        a = from_csv.read(spark, table)
+        b = from_parquet.read(spark, table)
+        assert a.schema == b.schema
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table

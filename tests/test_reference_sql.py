@@ -35,6 +35,8 @@ JOBS = {
     "time_split": model_jobs.time_split,
     "split_summary": model_jobs.split_summary,
     "naive_baseline_metrics": model_jobs.naive_baseline_metrics,
+    "demand_feature_matrix": model_jobs.demand_feature_matrix,
+    "scenario_feature_rows": model_jobs.scenario_feature_rows,
     "latest_feature_row": model_jobs.latest_feature_row,
     "price_request_validation": model_jobs.price_request_validation,
     "prior_order_lines": basket_jobs.prior_order_lines,
@@ -54,6 +56,7 @@ ODD_CHECKED = [
     "weekly_fact", "weekly_fact_first_event", "weekly_features", "weekly_fact_variant_diff",
     "latest_feature_row", "price_request_validation", "retail_key_violations",
     "product_period_features", "basket_key_violations", "user_order_cadence", "promo_pressure_threshold",
+    "scenario_feature_rows",
 ]
 
 

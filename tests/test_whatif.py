@@ -153,3 +153,11 @@ def test_feature_matrix_brute_force(spark):
         got = matrix[r["wm_yr_wk"]]
         assert got["features"] == want
         assert got["label"] == float(r["units_sold"]) and got["split"] == r["split"]
+
+
+def test_history_for_requested_series_only(spark):
+    feats = retail.weekly_features(two_item_fact(spark))
+    keys = spark.createDataFrame([("A", "S1"), ("A", "S1"), ("Z", "S9")], "item_id string, store_id string")
+    hist = scenarios.forecast_history(feats, linear_scorer(), keys)
+    assert {(r["item_id"], r["store_id"]) for r in hist.collect()} == {("A", "S1")}
+    assert hist.count() == feats.where("item_id = 'A'").count()
