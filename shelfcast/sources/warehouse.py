@@ -68,6 +68,20 @@ class Warehouse:
     def append(self, df: DataFrame, name: str) -> int:
         return write_table(df, self.path(name), mode="append")
 
+    def reload(self, spark: SparkSession, df: DataFrame, name: str) -> int:
+        """Empty table ``name`` and load ``df`` into it, keeping the table's schema.
+
+        The rows are matched to the existing columns by name, in the table's column order,
+        and cast strictly to the table's types; the existing table is read only for its
+        schema, so the overwrite never reads the data it replaces.
+        """
+        schema = self.read(spark, name).schema
+        missing = [f.name for f in schema.fields if f.name not in df.columns]
+        if missing:
+            raise ValueError(f"rows for {name!r} lack columns {missing}")
+        shaped = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return write_table(shaped, self.path(name))
+
     def create_empty(self, spark: SparkSession, name: str, schema: T.StructType) -> None:
         """Create (or reset) table ``name`` as an empty table with the given columns."""
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))

@@ -124,3 +124,17 @@ def test_csv_sources_load_like_parquet(spark, small_dir, scratch):
         b = from_parquet.read(spark, table)
         assert a.schema == b.schema
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_reload_keeps_schema(spark, small_dir, scratch):
+    from shelfcast.plans.warehouse_setup import create_raw_tables, raw_schema
+
+    wh = Warehouse(scratch)
+    create_raw_tables(spark, wh)
+    # Made-up rows with columns in another order and wider types than the table's.
+    rows = spark.createDataFrame([(11101, "A", "S", 2.5), (11102, "B", "S", None)],
+                                 "wm_yr_wk bigint, item_id string, store_id string, sell_price double")
+    assert wh.reload(spark, rows, "sell_prices") == 2
+    assert wh.reload(spark, rows.limit(1), "sell_prices") == 1
+    table = wh.read(spark, "sell_prices")
+    assert table.schema == raw_schema("sell_prices") and table.count() == 1
