@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import glob
+import os
+import shutil
+
 from pyspark.sql import functions as F
 
 from shelfcast.operators import baskets, retail
@@ -24,10 +28,7 @@ def _split_into_files(df, folder, parts, key):
 
 
 def _land(spark, tmp_dir, stream_dir, name):
-    """Move one written piece into the stream folder under a matching file name."""
-    import glob
-    import shutil
-
+    """Copy one written piece into the stream folder under a matching file name."""
     src = glob.glob(f"{tmp_dir}/*.parquet")[0]
     shutil.copy(src, f"{stream_dir}/{name}.parquet")
 
@@ -38,8 +39,6 @@ def test_weekly_fact_stream_restart(spark, small_dir, scratch):
     prices = read_table(spark, small_dir, "sell_prices")
     pieces = _split_into_files(wide, f"{scratch}/pieces", 3, "id")
     stream_dir = f"{scratch}/incoming"
-    import os
-
     os.makedirs(stream_dir)
     job = WeeklyFactStream(spark, calendar, prices, Warehouse(f"{scratch}/wh"))
     checkpoint = f"{scratch}/checkpoint"
@@ -65,8 +64,6 @@ def test_product_base_stream(spark, small_dir, scratch):
     products = read_table(spark, small_dir, "products")
     pieces = _split_into_files(lines, f"{scratch}/pieces", 2, "order_id")
     stream_dir = f"{scratch}/incoming"
-    import os
-
     os.makedirs(stream_dir)
     for i, p in enumerate(pieces):
         _land(spark, p, stream_dir, f"lines_{i}")
