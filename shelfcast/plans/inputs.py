@@ -18,6 +18,8 @@ from shelfcast.sources.warehouse import Warehouse
 # Version of the warehouse layout; tables and stream state written under another
 # version are never read, so a change of table layout starts from a clean folder.
 LAYOUT_VERSION = "v2"
+# A series with more weekly rows than this is split across tasks by the feature build.
+HOT_SERIES_ROWS = 2_000_000
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -43,8 +45,23 @@ def fact(spark: SparkSession, source_dir: str, events: str = "max") -> DataFrame
     )
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the session's checkpoint folder, cutting its lineage.
+
+    Without a checkpoint folder the frame is returned as it is.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return retail.weekly_features(fact(spark, source_dir))
+    """Weekly features from a checkpointed weekly fact, with the large-series check.
+
+    The fact is materialised once, so checking the size of the largest series is a cheap
+    aggregate and the feature windows read the fact without recomputing it.
+    """
+    return retail.weekly_features(materialized(fact(spark, source_dir)), hot_series_rows=HOT_SERIES_ROWS)
 
 
 def prior_lines(spark: SparkSession, source_dir: str) -> DataFrame:

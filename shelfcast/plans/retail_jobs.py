@@ -16,8 +16,7 @@ from shelfcast.sources.tables import TableSpec, cast_to_spec, require_sources
 from shelfcast.sources.warehouse import Warehouse
 
 RETAIL_SOURCES = ["retail_calendar", "sell_prices", "unit_sales_wide"]
-# A series with more weekly rows than this is split across tasks by the feature build.
-HOT_SERIES_ROWS = 2_000_000
+HOT_SERIES_ROWS = inputs.HOT_SERIES_ROWS
 
 
 def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:

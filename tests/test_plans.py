@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from shelfcast.operators import retail
 from shelfcast.plans import inputs
 
 
@@ -14,7 +15,7 @@ def _plan(df) -> str:
 def test_feature_plan_is_jvm_only_and_broadcasts_the_calendar(spark, small_dir):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(inputs.features(spark, small_dir))
+        plan = _plan(retail.weekly_features(inputs.fact(spark, small_dir)))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
