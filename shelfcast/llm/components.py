@@ -9,26 +9,29 @@ from shelfcast.session import checkpointed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every node of the edges (``a``, ``b``) with the smallest node it can reach.
+    """Label every node of the edges (``a``, ``b``) with one node of its component.
 
-    Alternates two contractions: every node hangs its larger neighbours below its smallest
-    one, then its smaller ones, until only stars are left. Long chains shrink by a large
-    factor each time. Minima are combined before the shuffle, so a node with very many
-    neighbours does not gather them in one task. Returns ``node`` and ``component``, for
+    In each round every node moves to its lowest neighbour, unless it is lower itself, and
+    takes its edges along, until no edge is left. The first round goes by node, so a star
+    around its smallest node is done at once; later ones go by a fresh hash, so long chains
+    shrink by a constant factor. Minima are combined before the shuffle, so a node with very
+    many neighbours does not gather them in one task. Returns ``node`` and ``component``, for
     nodes that have an edge to another node.
     """
-    edges = checkpointed(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        hung = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        root = hung.groupBy("a").agg(F.min("b").alias("root"))
-        moved = hung.join(root, "a").where("b != root").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        edges = checkpointed(root.withColumnRenamed("root", "b").union(moved).distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
-        state = now
+    edges, rounds = checkpointed(edges.where("a != b").select("a", "b")), []
+    while not rounds or edges.count():
+        height = F.xxhash64(F.lit(len(rounds)), "a") if rounds else F.col("a")
+        both = edges.union(edges.select("b", "a")).select("b", F.struct(height.alias("height"), F.col("a").alias("node")).alias("near"))
+        itself = F.struct(F.xxhash64(F.lit(len(rounds)), "b") if rounds else F.col("b"), F.col("b"))
+        lowest = F.least(itself.cast(both.schema["near"].dataType), F.min("near"))["node"]
+        moved = checkpointed(both.groupBy("b").agg(lowest.alias("component")).withColumnRenamed("b", "node"))
+        rounds.append(moved)
+        ends = [moved.select(F.col("node").alias(end), F.col("component").alias(f"_{end}")) for end in ("a", "b")]
+        edges = checkpointed(
+            edges.join(ends[0], "a").join(ends[1], "b").where("_a != _b").select(F.col("_a").alias("a"), F.col("_b").alias("b")).distinct()
+        )
+    labels = rounds.pop()
+    for moved in reversed(rounds):
+        later = labels.select(F.col("node").alias("component"), F.col("component").alias("_last"))
+        labels = moved.join(later, "component", "left").select("node", F.coalesce("_last", "component").alias("component"))
+    return labels

@@ -48,18 +48,20 @@ TEMPLATES = {
 FAMILIES = ["unknown", *TEMPLATES]
 #: Share of a template's word pairs that a paragraph must hold to confirm its family.
 AGREEMENT = 0.6
-FEATURES = 1 << 14
+FEATURES = 1 << 11
 
 
 def _words(text: str) -> list[str]:
     return re.findall(r"[a-z0-9]+", text.lower())
 
 
-def _terms(paragraph: Column) -> Column:
-    """Words and word pairs of a paragraph."""
-    words = F.filter(F.split(F.lower(paragraph), "[^a-z0-9]+"), lambda w: w != "")
-    pairs = F.transform(F.sequence(F.lit(1), F.size(words) - 1), lambda i: F.concat_ws(" ", words[i - 1], words[i]))
-    return F.when(F.size(words) > 1, F.concat(words, pairs)).otherwise(words)
+def _with_features(paragraphs: DataFrame) -> DataFrame:
+    """Add the words and word pairs of each paragraph, and their hashed counts."""
+    split = paragraphs.withColumn("_words", F.filter(F.split(F.lower("paragraph"), "[^a-z0-9]+"), lambda w: w != ""))
+    count = F.size("_words") - 1
+    pairs = F.zip_with(F.slice("_words", 1, count), F.slice("_words", 2, count), lambda a, b: F.concat_ws(" ", a, b))
+    terms = F.when(F.size("_words") > 1, F.concat("_words", pairs)).otherwise(F.col("_words"))
+    return HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="features").transform(split.withColumn("terms", terms).drop("_words"))
 
 
 def anchors(agreement: float = AGREEMENT) -> list[str]:
@@ -72,7 +74,7 @@ def anchors(agreement: float = AGREEMENT) -> list[str]:
     for text in (t for texts in TEMPLATES.values() for t in texts):
         words = _words(text)
         pairs = set(zip(words, words[1:], strict=False))
-        for word in sorted(set(words), key=lambda w: (w not in chosen, -len(w), w)):
+        for word in sorted(set(words), key=lambda w: (w in chosen, len(w), w), reverse=True):
             if sum(not chosen & set(p) for p in pairs) < agreement * len(pairs):
                 break
             chosen.add(word)
@@ -100,13 +102,11 @@ def train_license_model(docs: DataFrame, background: int = 3000, text_col: str =
     """
     total = max(1, docs.count())
     some = docs.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < (1 << 30) * min(1.0, background / total))
-    plain = some.select(F.lit(0).alias("label"), F.substring_index(text_col, "\n", 1).alias("paragraph")).where("length(paragraph) > 0").limit(background)
+    plain = some.select(F.lit(0).alias("label"), F.substring_index(text_col, "\n", 1).alias("paragraph")).where("length(paragraph) > 0 and not lower(paragraph) like '%licen%'").limit(background)
     known = docs.sparkSession.createDataFrame(_examples(), "label int, paragraph string")
-    rows = HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="features").transform(
-        known.union(plain).withColumn("terms", _terms(F.col("paragraph"))).coalesce(4)
-    )
+    rows = _with_features(known.union(plain).coalesce(4))
     held = F.pmod(F.xxhash64("paragraph"), F.lit(4)) == 0
-    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40).fit(rows.where(~held))
+    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=25).fit(rows.where(~held))
     doubt = vector_to_array("probability")[0]
     worst = model.transform(rows.where(held & (F.col("label") == 0))).agg(F.percentile_approx(1 - doubt, 0.999, 10_000)).first()[0]
     return model, min(0.9, max(0.5, worst or 0.5))
@@ -114,14 +114,12 @@ def train_license_model(docs: DataFrame, background: int = 3000, text_col: str =
 
 def _agreement(family: Column, terms: Column) -> Column:
     """The largest share of a template's word pairs, over the family's templates."""
-    best = F.lit(0.0)
+    known = []
     for name, texts in TEMPLATES.items():
-        for text in texts:
-            words = _words(text)
-            pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
-            share = F.size(F.array_intersect(terms, F.array(*map(F.lit, pairs)))) / len(pairs)
-            best = F.greatest(best, F.when(family == name, share).otherwise(0.0))
-    return best
+        pairs = [sorted({f"{a} {b}" for a, b in zip(w, w[1:], strict=False)}) for w in map(_words, texts)]
+        known += [F.lit(name), F.array(*(F.array(*map(F.lit, p)) for p in pairs))]
+    shares = F.transform(F.create_map(*known)[family], lambda pairs: F.size(F.array_intersect(terms, pairs)) / F.size(pairs))
+    return F.array_max(shares)
 
 
 def find_licenses(docs: DataFrame, model, believed: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -134,25 +132,25 @@ def find_licenses(docs: DataFrame, model, believed: float, id_col: str = "doc_id
     template and are passed over. Null and empty texts have no notices; repeated ids are
     one document; other columns are not read.
     """
-    has_anchor = lambda text: F.exists(F.array(*map(F.lit, anchors())), lambda a: F.contains(text, a))
+    anchor = rf"\b(?:{'|'.join(anchors())})\b"
     paragraphs = (
-        docs.where(has_anchor(F.lower(text_col)))
+        docs.where(F.lower(text_col).rlike(anchor))
         .select(id_col, F.posexplode(F.split(text_col, "\n")).alias("at", "paragraph"))
-        .where(has_anchor(F.lower("paragraph")))
-        .withColumn("terms", _terms(F.col("paragraph")))
+        .where(F.lower("paragraph").rlike(anchor))
     )
-    scored = model.transform(HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="features").transform(paragraphs))
-    believable = scored.select(
+    scored = model.transform(_with_features(paragraphs))
+    named = scored.select(
         id_col,
         "at",
         "terms",
         F.array(*map(F.lit, FAMILIES))[F.col("prediction").cast("int")].alias("family"),
         F.array_max(vector_to_array("probability")).alias("probability"),
-    ).where((F.col("family") != "unknown") & (F.col("probability") >= believed))
-    judged = believable.withColumn("agreement", _agreement(F.col("family"), F.col("terms")))
+    )
+    judged = named.withColumn("agreement", _agreement(F.col("family"), F.col("terms")))
     family = F.when(F.col("agreement") >= AGREEMENT, F.col("family")).otherwise("unknown")
     notice = F.struct(F.col("at").alias("paragraph"), family.alias("family"), "probability", "agreement")
-    notices = judged.groupBy(id_col).agg(F.sort_array(F.collect_set(notice)).alias("notices"))
+    believable = (F.col("family") != "unknown") & (F.col("probability") >= believed)
+    notices = judged.groupBy(id_col).agg(F.sort_array(F.collect_set(F.when(believable, notice))).alias("notices"))
     empty = F.expr("array()").cast(notices.schema["notices"].dataType)
     return docs.select(id_col).join(notices.withColumnRenamed(id_col, "_doc"), F.col(id_col).eqNullSafe(F.col("_doc")), "left").select(
         id_col, F.coalesce("notices", empty).alias("notices")
