@@ -66,18 +66,23 @@ class View:
 
 
 def fit_view(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, steps: int = 200) -> View:
-    """Fit by accelerated gradient descent; both classes weigh alike."""
-    mean, spread = features.mean(axis=0), features.std(axis=0) + 1e-3
-    x = (features - mean) / spread / np.sqrt(features.shape[1])
-    share = np.where(labels == 1, 0.5 / max(1, labels.sum()), 0.5 / max(1, (1 - labels).sum()))
-    w, b, last = np.zeros(x.shape[1]), 0.0, np.zeros(x.shape[1] + 1)
+    """Fit by accelerated gradient descent on all rows labelled 1 or 0; both classes weigh alike.
+
+    Features are standardised through the weights, so the matrix is never copied.
+    """
+    good, bad = labels == 1, labels == 0
+    share = np.where(good, 0.5 / max(1, good.sum()), np.where(bad, 0.5 / max(1, bad.sum()), 0)).astype(np.float32)
+    mean = share @ features / share.sum()
+    spread = np.sqrt(np.maximum(np.einsum("i,ij,ij->j", share, features, features) / share.sum() - mean**2, 0)) + 1e-3
+    scale = spread * np.sqrt(features.shape[1])
+    w, b, last = np.zeros(len(mean), np.float32), 0.0, np.zeros(len(mean) + 1, np.float32)
     for step in range(steps):
-        error = share * (_sigmoid(x @ w + b) - labels)
-        move = -4.0 * np.append(x.T @ error + penalty * w, error.sum())
+        inner = (w / scale).astype(np.float32)
+        error = share * (_sigmoid(features @ inner + (b - mean @ inner)) - good)
+        move = -4.0 * np.append((error @ features - mean * error.sum()) / scale + penalty * w, error.sum())
         last = move + step / (step + 3) * last
         w, b = w + last[:-1], b + last[-1]
-    w = w / spread / np.sqrt(features.shape[1])
-    return View(w, float(b - mean @ w))
+    return View(w / scale, float(b - mean @ (w / scale)))
 
 
 def calibrate(view: View, features: np.ndarray, labels: np.ndarray) -> View:
@@ -90,30 +95,32 @@ def calibrate(view: View, features: np.ndarray, labels: np.ndarray) -> View:
     return View(view.weights, view.bias, float(max(fitted[0], 1e-3)), float(fitted[1]))
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, pools: list[np.ndarray], rounds: int = 4, exchanged: int = 100) -> list[View]:
+def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = 4, exchanged: int = 100) -> list[View]:
     """Train one classifier per view; each labels pages it is sure of for the other.
 
-    A quarter of the labelled pages is held out for calibration. In every round a view names
-    its ``exchanged`` surest good and bad pages of the unlabelled pool, in the proportion of
-    the labels, and the other view learns from them.
+    ``labels`` is 1, 0, or -1 for a page without a label. A quarter of the labelled pages is
+    held out for calibration. In every round a view names its ``exchanged`` surest good and
+    bad pages among those without a label, in the proportion of the labels, and the other
+    view learns from them.
     """
-    held = np.arange(len(labels)) % 4 == 3 if len(labels) >= 40 else np.zeros(len(labels), bool)
-    known = [[(v[~held], labels[~held])] for v in views]
-    free = [np.ones(len(p), bool) for p in pools]
+    labelled = np.flatnonzero(labels >= 0)
+    held = labelled[3::4] if len(labelled) >= 40 else labelled[:0]
+    bad = int(exchanged * (1 - labels[labelled].mean()))
+    known = [labels.copy() for _ in views]
+    for k in known:
+        k[held] = -1
     for turn in range(rounds + 1):
-        fitted = [fit_view(*(np.concatenate(x) for x in zip(*k, strict=True))) for k in known]
-        if turn == rounds or not len(pools[0]):
+        fitted = [fit_view(v, k) for v, k in zip(views, known, strict=True)]
+        if turn == rounds:
             break
         for teacher, pupil in ((0, 1), (1, 0)):
-            logits = fitted[teacher].logits(pools[teacher])
-            left = np.flatnonzero(free[pupil])
+            logits = fitted[teacher].logits(views[teacher])
+            left = np.flatnonzero((known[pupil] < 0) & (labels < 0))
             order = left[np.argsort(logits[left], kind="stable")]
-            bad = int(exchanged * (1 - labels.mean()))
             low, high = order[:bad], order[len(order) - min(len(order), exchanged - bad) :]
-            for chosen, label in ((low[logits[low] < -1], 0), (high[logits[high] > 1], 1)):
-                known[pupil].append((pools[pupil][chosen], np.full(len(chosen), label)))
-                free[pupil][chosen] = False
-    check = held if held.any() and len(set(labels[held])) == 2 else ~held
+            known[pupil][low[logits[low] < -1]] = 0
+            known[pupil][high[logits[high] > 1]] = 1
+    check = held if len(set(labels[held])) == 2 else labelled
     return [calibrate(f, v[check], labels[check]) for f, v in zip(fitted, views, strict=True)]
 
 
@@ -122,7 +129,7 @@ def _views(docs: DataFrame, metadata: list[str], keep: list[str], text_col: str)
         def step(shard):
             texts = [t or "" for t in shard[text_col].to_pylist()]
             fields = [dict(zip(metadata, row, strict=True)) for row in zip(*(shard[c].to_pylist() for c in metadata), strict=True)] or [{}] * len(texts)
-            return [content_view(t).tobytes() for t in texts], [metadata_view(t, f).tobytes() for t, f in zip(texts, fields, strict=True)]
+            return [content_view(t).astype(np.float16).tobytes() for t in texts], [metadata_view(t, f).astype(np.float16).tobytes() for t, f in zip(texts, fields, strict=True)]
 
         return step
 
@@ -152,8 +159,9 @@ def train_quality_model(
     quality = frame["_quality"].to_numpy()
     if not {0, 1} <= set(quality):
         return [View(np.zeros(CONTENT_SIZE), 5.0), View(np.zeros(METADATA_SIZE), 5.0)]
-    views = [np.stack([np.frombuffer(x, np.float32) for x in frame[c]]) for c in ("_content", "_metadata")]
-    return co_train([v[quality >= 0] for v in views], quality[quality >= 0], [v[quality < 0] for v in views])
+    sizes = {"_content": CONTENT_SIZE, "_metadata": METADATA_SIZE}
+    views = [np.frombuffer(b"".join(frame.pop(c)), np.float16).reshape(-1, n).astype(np.float32) for c, n in sizes.items()]
+    return co_train(views, quality)
 
 
 def score_quality(docs: DataFrame, views: list[View], metadata: list[str], keep: list[str] | None = None, text_col: str = "text") -> DataFrame:
