@@ -8,6 +8,7 @@ to a warehouse folder for that source, below the session's shared checkpoint fol
 from __future__ import annotations
 
 import re
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,8 @@ HOT_SERIES_ROWS = 2_000_000
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse folder of one source folder, below the shared checkpoint folder."""
-    tag = re.sub(r"[^A-Za-z0-9]+", "_", source_dir.strip("/")) or "root"
+    name = re.sub(r"[^A-Za-z0-9]+", "_", source_dir.strip("/")) or "root"
+    tag = f"{name}_{zlib.crc32(source_dir.rstrip('/').encode()):08x}"
     return Warehouse.under_checkpoint(spark, "warehouse", LAYOUT_VERSION, tag)
 
 

@@ -18,23 +18,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfcast.session import shared_folder
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints and intermediate tables.
 
-    ``spark.checkpoint.dir`` first, then the folder set with ``setCheckpointDir``, then
-    the session's warehouse folder (``spark.sql.warehouse.dir``).
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir to a location every executor can reach"
-        )
-    return root.rstrip("/")
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables; see :func:`shelfcast.session.shared_folder`."""
+    return shared_folder(spark)
 
 
 def write_table(

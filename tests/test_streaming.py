@@ -73,3 +73,16 @@ def test_product_base_stream(spark, small_dir, scratch):
     expected = baskets.product_period_base(baskets.prior_order_lines(orders, read_table(spark, small_dir, "order_lines_prior")), products)
     got = job.read_base()
     assert _bag(got) == _bag(expected.select(*got.columns))
+
+
+def test_a_table_stored_as_a_folder_is_streamed_whole(spark, small_dir, scratch):
+    from shelfcast.plans.stream_jobs import _stream_of
+
+    lines = spark.read.parquet(f"{small_dir}/order_lines_prior.parquet")
+    lines.repartition(3).write.parquet(f"{scratch}/order_lines_prior.parquet")
+    for folder in (scratch, small_dir):
+        seen = []
+        stream = _stream_of(spark, folder, "order_lines_prior", 1)
+        query = stream.writeStream.foreachBatch(lambda df, _, seen=seen: seen.append(df.count())).trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert sum(seen) == lines.count()
