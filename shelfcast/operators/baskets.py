@@ -10,12 +10,18 @@ the number of order buckets, not by the number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
 
 PRIOR = "prior"
+PRODUCT_PERIOD_KEYS = ["week_id", "product_id", "department_id", "aisle_id"]
+
+
+def bucket_of_order() -> Column:
+    """Four consecutive orders of a user share a bucket."""
+    return F.expr("(order_number - 1) div 4").cast("int")
 
 
 def prior_order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -26,7 +32,7 @@ def prior_order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """
     prior = orders.where(F.col("eval_set") == F.lit(PRIOR)).select(
         "order_id",
-        F.expr("(order_number - 1) div 4").cast("int").alias("week_id"),
+        bucket_of_order().alias("week_id"),
         "days_since_prior_order",
     )
     joined = lines.join(prior, "order_id", "inner")
@@ -41,16 +47,42 @@ def prior_order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def product_period_base(prior_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Roll prior lines up to product and order bucket; unknown products drop."""
-    prods = products.select("product_id", "department_id", "aisle_id")
-    joined = prior_lines.join(prods, "product_id", "inner")
-    return joined.groupBy("week_id", "product_id", "department_id", "aisle_id").agg(
+    """Roll prior lines up to product and order bucket; unknown products drop.
+
+    The lines are aggregated before the product join, so a product in a tenth of all lines
+    meets its catalogue row as one row per bucket.
+    """
+    periods = prior_lines.groupBy("week_id", "product_id").agg(
         F.count(F.lit(1)).alias("units_sold"),
         F.sum("reordered").cast("bigint").alias("reorder_units"),
         F.count_distinct("order_id").alias("order_count"),
         F.avg("add_to_cart_order").cast("double").alias("avg_add_to_cart_order"),
         F.avg("days_since_prior_order").cast("double").alias("avg_days_since_prior_order"),
     )
+    # A product listed twice in the catalogue counts its lines twice, as a plain join would.
+    listed = products.groupBy("product_id", "department_id", "aisle_id").agg(F.count(F.lit(1)).alias("_listed"))
+    return periods.join(listed, "product_id").select(
+        *PRODUCT_PERIOD_KEYS,
+        (F.col("units_sold") * F.col("_listed")).alias("units_sold"),
+        (F.col("reorder_units") * F.col("_listed")).alias("reorder_units"),
+        "order_count",
+        "avg_add_to_cart_order",
+        "avg_days_since_prior_order",
+    )
+
+
+def user_product_reorder_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per user and product of prior orders: orders with it, latest order bucket, reorder share."""
+    users = orders.where(F.col("eval_set") == F.lit(PRIOR)).select("order_id", "user_id", bucket_of_order().alias("week_id"))
+    return (
+        lines.join(users, "order_id")
+        .groupBy("user_id", "product_id")
+        .agg(
+            F.count_distinct("order_id").alias("orders"),
+            F.max("week_id").alias("last_week_id"),
+            (F.sum("reordered") / F.count(F.lit(1))).alias("reorder_share"),
+        )
+    )
 
 
 def product_period_features(base: DataFrame) -> DataFrame:
@@ -179,9 +211,6 @@ def basket_size_by_order(lines: DataFrame) -> DataFrame:
     )
 
 
-PRODUCT_PERIOD_KEYS = ["week_id", "product_id", "department_id", "aisle_id"]
-
-
 def product_order_partials(prior_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per product period and order: line, reorder, cart and day sums and counts.
 
@@ -189,9 +218,7 @@ def product_order_partials(prior_lines: DataFrame, products: DataFrame) -> DataF
     base as one pass; the distinct order count is the number of merged (period, order)
     rows.
     """
-    prods = products.select("product_id", "department_id", "aisle_id")
-    joined = prior_lines.join(prods, "product_id", "inner")
-    return joined.groupBy(*PRODUCT_PERIOD_KEYS, "order_id").agg(
+    partials = prior_lines.groupBy("week_id", "product_id", "order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("reordered").cast("bigint").alias("reorders"),
         F.sum("add_to_cart_order").cast("bigint").alias("cart_sum"),
@@ -199,6 +226,7 @@ def product_order_partials(prior_lines: DataFrame, products: DataFrame) -> DataF
         F.sum("days_since_prior_order").alias("days_sum"),
         F.count("days_since_prior_order").alias("days_n"),
     )
+    return partials.join(products.select("product_id", "department_id", "aisle_id"), "product_id")
 
 
 def base_from_partials(partials: DataFrame) -> DataFrame:

@@ -1,9 +1,7 @@
 """Data-quality checks: NULL or repeated keys in raw tables.
 
-Two passes per table keep the shuffle small at scale: a map-side-combined count per key
-finds the violating keys, then only the rows with those keys (a NULL-safe semi join) are
-grouped again to count their distinct whole rows, which tells identical repeats (1) from
-conflicting re-sends (more than 1).
+Each table is read once. Only the keys and a digest of each row are shuffled; the number of
+distinct digests tells identical repeats (1) from conflicting re-sends (more than 1).
 """
 
 from __future__ import annotations
@@ -11,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.common import null_safe_on
-
 
 def key_violations(
     tables: dict[str, tuple[DataFrame, list[str]]], n_keys: int
@@ -33,29 +29,12 @@ def key_violations(
         for k in own:
             c = F.col(k).isNull()
             any_null = c if any_null is None else any_null | c
-        keyed = df.select(*key_cols, F.struct(*[F.col(c) for c in df.columns]).alias("_row"))
-        bad = (
-            keyed.groupBy(*key_names)
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .where((F.col("occurrences") > 1) | any_null)
-        )
-        bad_rows = keyed.alias("r").join(
-            bad.select(*own).alias("b"), null_safe_on("r", "b", own), "left_semi"
-        )
-        distinct_rows = bad_rows.groupBy(*key_names).agg(
-            F.count_distinct("_row").alias("distinct_rows")
-        )
-        joined = bad.alias("b").join(
-            distinct_rows.alias("d"), null_safe_on("b", "d", key_names), "inner"
-        )
-        parts.append(
-            joined.select(
-                F.lit(name).alias("table_name"),
-                *[F.col(f"b.{k}").alias(k) for k in key_names],
-                F.col("b.occurrences"),
-                F.col("d.distinct_rows"),
-            )
+        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+        counts = df.select(*key_cols, digest.alias("_row")).groupBy(*key_names).agg(
+            F.count(F.lit(1)).alias("occurrences"), F.count_distinct("_row").alias("distinct_rows")
         )
+        bad = counts.where((F.col("occurrences") > 1) | any_null)
+        parts.append(bad.select(F.lit(name).alias("table_name"), *key_names, "occurrences", "distinct_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

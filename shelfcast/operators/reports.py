@@ -7,12 +7,11 @@ no report moves more than its grouped rows across the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.functions import pricing
-from shelfcast.operators.retail import series_order
 
 SERIES = ["item_id", "store_id"]
 
@@ -294,37 +293,94 @@ def unpriced_weeks_by_store(fact: DataFrame) -> DataFrame:
     return m.withColumn("unpriced_share", F.col("unpriced_rows") / F.col("fact_rows"))
 
 
-def price_step_changes(features: DataFrame) -> DataFrame:
-    """Regular shelf-price changes: weeks whose price differs from the week before while
-    neither week is a promotion week.
+def price_step_changes(fact: DataFrame, cut_weeks: int = 6) -> DataFrame:
+    """Regular shelf-price changes of every series, promotions left out.
 
-    Temporary cuts and the return from them are left out, because either the changed
-    week or the week before it is flagged as a promotion. ``prev_promo_flag`` is the flag
-    of the series' previous feature row, in the feature order.
+    A price below the earlier one is a temporary cut when a price at least as high returns
+    within ``cut_weeks`` priced weeks; the regular price stays at the higher level meanwhile.
+    A cut that lasts longer is a regular change from its first week on. A cut in the latest
+    weeks is reported once it has lasted that long. Repeated prices of a week count as the
+    highest; weeks without a price above 0 are passed over.
     """
-    w = Window.partitionBy(*SERIES).orderBy(*series_order())
-    prev = features.select(
-        *SERIES,
-        "wm_yr_wk",
-        "week_start_date",
-        "sell_price",
-        "lag_1_price",
-        "promo_flag",
-        F.lag("promo_flag", 1).over(w).alias("prev_promo_flag"),
+    weekly = (
+        fact.where("sell_price > 0")
+        .groupBy(*SERIES, "wm_yr_wk")
+        .agg(F.min("week_start_date").alias("week_start_date"), F.max("sell_price").alias("price"))
     )
-    changed = prev.where(
-        F.col("sell_price").isNotNull()
-        & F.col("lag_1_price").isNotNull()
-        & (F.col("lag_1_price") > 0)
-        & (F.col("sell_price") != F.col("lag_1_price"))
-        & (F.col("promo_flag") == 0)
-        & (F.coalesce(F.col("prev_promo_flag"), F.lit(0)) == 0)
+    w = Window.partitionBy(*SERIES).orderBy("wm_yr_wk")
+    highest = weekly.withColumn("highest", F.max("price").over(w.rowsBetween(-cut_weeks, 0)))
+    regular = highest.withColumn("new_price", F.min("highest").over(w.rowsBetween(0, cut_weeks)))
+    steps = regular.withColumn("old_price", F.lag("new_price").over(w)).where("old_price != new_price")
+    old, new = F.col("old_price").cast("double"), F.col("new_price").cast("double")
+    return steps.select(
+        *SERIES, "wm_yr_wk", "week_start_date", "old_price", "new_price", ((new - old) / old).alias("change_pct")
     )
-    return changed.select(
-        *SERIES,
-        "wm_yr_wk",
-        "week_start_date",
-        F.col("lag_1_price").alias("old_price"),
-        F.col("sell_price").alias("new_price"),
-        ((F.col("sell_price").cast("double") - F.col("lag_1_price").cast("double")) / F.col("lag_1_price").cast("double")).alias("change_pct"),
+
+
+def price_elasticity_by_category(fact: DataFrame) -> DataFrame:
+    """Least-squares slope of log units on log price per category and department.
+
+    Every series has its own intercept, so only price changes within a series count, not
+    price differences between items. Rows without units or price above 0 are not used. The
+    slope is NULL where no series changed its price; the most negative one ranks first.
+    """
+    used = (F.col("units_sold") > 0) & (F.col("sell_price") > 0)
+    x = F.when(used, F.log(F.col("sell_price").cast("double")))
+    y = F.when(used, F.log(F.col("units_sold").cast("double")))
+    price = F.when(used, F.col("sell_price"))
+    series = fact.groupBy("cat_id", "dept_id", *SERIES).agg(
+        F.count(x).alias("n"),
+        (F.count(x) * F.covar_pop(x, y)).alias("xy"),
+        (F.count(x) * F.var_pop(x)).alias("xx"),
+        (F.min(price) < F.max(price)).alias("moved"),
+    )
+    groups = series.groupBy("cat_id", "dept_id").agg(
+        F.sum("n").alias("observations"),
+        F.count_if(F.col("n") > 0).alias("series"),
+        F.try_divide(F.sum(F.when(F.col("moved"), F.col("xy"))), F.sum(F.when(F.col("moved"), F.col("xx")))).alias("elasticity"),
+    )
+    order = Window.orderBy(F.asc_nulls_last(F.round("elasticity", 9)), F.asc_nulls_first("cat_id"), F.asc_nulls_first("dept_id"))
+    return groups.select(
+        F.row_number().over(order).alias("rank"), "cat_id", "dept_id", "observations", "series", "elasticity"
+    )
+
+
+def revenue_bridge_by_department(fact: DataFrame, weeks: int = 52) -> DataFrame:
+    """Revenue of the latest ``weeks`` weeks against the ones before, explained per department.
+
+    Price: current units at the price change of series sold in both years. New and lost: the
+    revenue change of series sold in one year only. Volume: the rest. ``fact`` is read twice.
+    """
+    latest = Window.orderBy(F.desc("wm_yr_wk"))
+    years = fact.select("wm_yr_wk").distinct().withColumn("_place", F.row_number().over(latest))
+    now = F.col("_place") <= weeks
+    sold = fact.join(years.where(F.col("_place") <= 2 * weeks), "wm_yr_wk")
+    counted = F.col("revenue").isNotNull()
+
+    def total(column: str, when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when & counted, F.col(column))), F.lit(0))
+
+    series = sold.groupBy("cat_id", "dept_id", *SERIES).agg(
+        total("units_sold", now).alias("u1"),
+        total("units_sold", ~now).alias("u0"),
+        total("revenue", now).cast(schemas.REVENUE).alias("r1"),
+        total("revenue", ~now).cast(schemas.REVENUE).alias("r0"),
+    )
+    r1, r0, u1, u0 = (F.col(c).cast("double") for c in ("r1", "r0", "u1", "u0"))
+    change = F.col("r1") - F.col("r0")
+
+    def money(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast(schemas.REVENUE)
+
+    groups = series.groupBy("cat_id", "dept_id").agg(
+        money(F.col("r0")).alias("previous_revenue"),
+        money(F.col("r1")).alias("current_revenue"),
+        F.coalesce(F.sum(F.when((u1 > 0) & (u0 > 0), r1 - u1 * F.try_divide(r0, u0))), F.lit(0.0)).alias("price_effect"),
+        money(F.when((u1 > 0) & (u0 <= 0), change)).alias("new_effect"),
+        money(F.when((u1 <= 0) & (u0 > 0), change)).alias("lost_effect"),
+    )
+    rest = F.col("current_revenue") - F.col("previous_revenue") - F.col("new_effect") - F.col("lost_effect")
+    return groups.select(
+        "cat_id", "dept_id", "previous_revenue", "current_revenue", "price_effect",
+        (rest.cast("double") - F.col("price_effect")).alias("volume_effect"), "new_effect", "lost_effect",
     )

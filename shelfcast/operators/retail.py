@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.functions import pricing
 from shelfcast.operators.common import broadcast_if_small, null_safe_on
-from shelfcast.operators.hot_series import spread_series_windows
 from shelfcast.sources.tables import day_columns
 
 GROUP_KEYS = ["item_id", "dept_id", "cat_id", "store_id", "state_id", "wm_yr_wk"]
@@ -259,13 +258,7 @@ def _series_windows(fact: DataFrame) -> DataFrame:
     )
 
 
-def largest_series_rows(fact: DataFrame) -> int:
-    """Rows of the largest series (a map-side-combined count per series)."""
-    top = fact.groupBy(*SERIES_KEYS).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
-
-
-def weekly_features(fact: DataFrame, hot_series_rows: int | None = None) -> DataFrame:
+def weekly_features(fact: DataFrame) -> DataFrame:
     """Demand and price features for every weekly fact row after a series' first.
 
     Offsets count rows of the series ordered by ``week_start_date`` (ties broken by the
@@ -274,18 +267,11 @@ def weekly_features(fact: DataFrame, hot_series_rows: int | None = None) -> Data
     kept as its exact decimal sum and count. Historical price bounds span the whole
     series, later weeks included, so they are reporting columns, never model inputs.
 
-    With ``hot_series_rows`` set, the size of the largest series is checked first; above
-    it, the window columns come from :mod:`shelfcast.operators.hot_series`, which splits
-    large series across tasks and gives the same values.
+    A series has one row per week and price row, so its windows are bounded by the calendar.
     """
-    if hot_series_rows is not None and largest_series_rows(fact) > hot_series_rows:
-        partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        with_windows = spread_series_windows(fact, series_order(), partitions)
-    else:
-        with_windows = _series_windows(fact)
     price = F.col("sell_price")
     base = F.col("rolling_4w_price_mean")
-    with_base = with_windows.withColumn(
+    with_base = _series_windows(fact).withColumn(
         "rolling_4w_price_mean",
         F.try_divide(F.col("price_sum_4w").cast("double"), F.col("price_count_4w").cast("double")),
     )

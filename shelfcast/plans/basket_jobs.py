@@ -138,6 +138,13 @@ def product_reorder_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.product_reorder_rate(inputs.prior_lines(spark, source_dir), inputs.raw(spark, source_dir, "products"))
 
 
+def user_product_reorder_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often, how recently and how loyally each user bought each product."""
+    return baskets.user_product_reorder_features(
+        inputs.raw(spark, source_dir, "basket_orders"), inputs.raw(spark, source_dir, "order_lines_prior")
+    )
+
+
 def order_time_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders per day of week and hour."""
     return baskets.order_time_profile(inputs.raw(spark, source_dir, "basket_orders"))
@@ -208,13 +215,8 @@ def train_basket_demand_model(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def score_basket_requests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score product-period rows shaped like the basket forecast request."""
-    wh = inputs.warehouse_for(spark, source_dir)
-    try:
-        artifact = ModelArtifact.load(spark, basket_model_path(wh))
-    except FileNotFoundError:
-        train_basket_demand_model(spark, source_dir)
-        artifact = ModelArtifact.load(spark, basket_model_path(wh))
+    """Score product-period rows shaped like the basket forecast request with the saved model."""
+    artifact = ModelArtifact.load(spark, basket_model_path(inputs.warehouse_for(spark, source_dir)))
     feats = baskets.product_period_features(inputs.product_base(spark, source_dir))
     requests = feats.select("week_id", "product_id", *schemas.BASKET_FEATURES)
     scored = forecasting.predict(requests, artifact, "predicted_units")

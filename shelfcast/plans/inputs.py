@@ -18,9 +18,7 @@ from shelfcast.sources.warehouse import Warehouse
 
 # Version of the warehouse layout; tables and stream state written under another
 # version are never read, so a change of table layout starts from a clean folder.
-LAYOUT_VERSION = "v2"
-# A series with more weekly rows than this is split across tasks by the feature build.
-HOT_SERIES_ROWS = 2_000_000
+LAYOUT_VERSION = "v3"
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -38,32 +36,18 @@ def daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return retail.daily_sales(raw(spark, source_dir, "unit_sales_wide"))
 
 
-def fact(spark: SparkSession, source_dir: str, events: str = "max") -> DataFrame:
-    return retail.weekly_fact(
-        daily(spark, source_dir),
-        raw(spark, source_dir, "retail_calendar"),
-        raw(spark, source_dir, "sell_prices"),
-        events,
-    )
-
-
-def materialized(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed to the session's checkpoint folder, cutting its lineage.
-
-    Without a checkpoint folder the frame is returned as it is.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        return df
-    return df.checkpoint(eager=True)
-
+def fact(spark: SparkSession, source_dir: str, events: str = "max", series: DataFrame | None = None) -> DataFrame:
+    """The weekly fact of all series, or of those whose item and store ``series`` names."""
+    sales, prices = daily(spark, source_dir), raw(spark, source_dir, "sell_prices")
+    if series is not None:
+        sales = sales.join(series, retail.SERIES_KEYS, "left_semi")
+        prices = prices.join(series, retail.SERIES_KEYS, "left_semi")
+    return retail.weekly_fact(sales, raw(spark, source_dir, "retail_calendar"), prices, events)
 
-def features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Weekly features from a checkpointed weekly fact, with the large-series check.
 
-    The fact is materialised once, so checking the size of the largest series is a cheap
-    aggregate and the feature windows read the fact without recomputing it.
-    """
-    return retail.weekly_features(materialized(fact(spark, source_dir)), hot_series_rows=HOT_SERIES_ROWS)
+def features(spark: SparkSession, source_dir: str, series: DataFrame | None = None) -> DataFrame:
+    """Weekly features of all series, or of those whose item and store ``series`` names."""
+    return retail.weekly_features(fact(spark, source_dir, series=series))
 
 
 def prior_lines(spark: SparkSession, source_dir: str) -> DataFrame:

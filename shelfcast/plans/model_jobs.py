@@ -112,13 +112,8 @@ def train_demand_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def demand_model(spark: SparkSession, source_dir: str) -> ModelArtifact:
-    """The saved demand model of a source folder, trained first when none is saved yet."""
-    wh = inputs.warehouse_for(spark, source_dir)
-    try:
-        return ModelArtifact.load(spark, model_path(wh))
-    except FileNotFoundError:
-        train_demand_model(spark, source_dir)
-        return ModelArtifact.load(spark, model_path(wh))
+    """The saved demand model of a source folder; FileNotFoundError when none is saved."""
+    return ModelArtifact.load(spark, model_path(inputs.warehouse_for(spark, source_dir)))
 
 
 def model_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,34 +139,35 @@ def forecast_history_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return scenarios.forecast_history_records(history)
 
 
-def _latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scenarios.latest_feature_row(inputs.features(spark, source_dir))
+def _latest_requested(spark: SparkSession, source_dir: str, requests: DataFrame) -> DataFrame:
+    """The latest feature row of the requested series; no other series is computed."""
+    return scenarios.latest_feature_row(inputs.features(spark, source_dir, requests.select("item_id", "store_id")))
 
 
 def latest_feature_row(spark: SparkSession, source_dir: str) -> DataFrame:
     """The most recent feature row of every series."""
-    return _latest(spark, source_dir)
+    return scenarios.latest_feature_row(inputs.features(spark, source_dir))
 
 
 def forecast_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted units for the latest week of every requested series."""
-    return scenarios.forecast_latest(
-        inputs.raw(spark, source_dir, "price_requests"), _latest(spark, source_dir), demand_model(spark, source_dir)
-    )
+    model, requests = demand_model(spark, source_dir), inputs.raw(spark, source_dir, "price_requests")
+    return scenarios.forecast_latest(requests, _latest_requested(spark, source_dir, requests), model)
 
 
 def price_request_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status, bands and history check of every price request."""
-    return scenarios.price_request_validation(inputs.raw(spark, source_dir, "price_requests"), _latest(spark, source_dir))
+    requests = inputs.raw(spark, source_dir, "price_requests")
+    return scenarios.price_request_validation(requests, _latest_requested(spark, source_dir, requests))
 
 
 def scenario_feature_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Baseline and scenario feature arrays of every valid price request."""
-    return scenarios.scenario_feature_rows(inputs.raw(spark, source_dir, "price_requests"), _latest(spark, source_dir))
+    requests = inputs.raw(spark, source_dir, "price_requests")
+    return scenarios.scenario_feature_rows(requests, _latest_requested(spark, source_dir, requests))
 
 
 def price_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answer every price what-if request with the saved model."""
-    return scenarios.price_scenarios(
-        inputs.raw(spark, source_dir, "price_requests"), _latest(spark, source_dir), demand_model(spark, source_dir)
-    )
+    model, requests = demand_model(spark, source_dir), inputs.raw(spark, source_dir, "price_requests")
+    return scenarios.price_scenarios(requests, _latest_requested(spark, source_dir, requests), model)

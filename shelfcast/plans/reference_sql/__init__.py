@@ -503,16 +503,22 @@ WITH v AS (
 SELECT * FROM v"""
 
 
-PRICE_STEP_CHANGES = _with(_FACT, _FEATURES) + f"""
-, p AS (
-    SELECT *, LAG(promo_flag, 1) OVER (PARTITION BY item_id, store_id ORDER BY {_SERIES_ORDER}) AS prev_promo_flag
-    FROM features
+PRICE_STEP_CHANGES = _with(_FACT) + """
+, prices AS (
+    SELECT item_id, store_id, wm_yr_wk, MIN(week_start_date) AS week_start_date, MAX(sell_price) AS price
+    FROM fact WHERE sell_price > 0 GROUP BY item_id, store_id, wm_yr_wk
+), highest AS (
+    SELECT *, MAX(price) OVER (PARTITION BY item_id, store_id ORDER BY wm_yr_wk
+                               ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS top FROM prices
+), regular AS (
+    SELECT *, MIN(top) OVER (PARTITION BY item_id, store_id ORDER BY wm_yr_wk
+                             ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING) AS new_price FROM highest
+), steps AS (
+    SELECT *, LAG(new_price) OVER (PARTITION BY item_id, store_id ORDER BY wm_yr_wk) AS old_price FROM regular
 )
-SELECT item_id, store_id, wm_yr_wk, week_start_date, lag_1_price AS old_price, sell_price AS new_price,
-       (CAST(sell_price AS DOUBLE) - CAST(lag_1_price AS DOUBLE)) / CAST(lag_1_price AS DOUBLE) AS change_pct
-FROM p
-WHERE sell_price IS NOT NULL AND lag_1_price IS NOT NULL AND lag_1_price > 0 AND sell_price <> lag_1_price
-  AND promo_flag = 0 AND COALESCE(prev_promo_flag, 0) = 0"""
+SELECT item_id, store_id, wm_yr_wk, week_start_date, old_price, new_price,
+       (CAST(new_price AS DOUBLE) - CAST(old_price AS DOUBLE)) / CAST(old_price AS DOUBLE) AS change_pct
+FROM steps WHERE old_price <> new_price"""
 
 
 _FEATURE_LIST = [

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.operators import approx, quality, reports, retail
 from shelfcast.plans import inputs
+from shelfcast.session import checkpointed
 from shelfcast.sources.tables import TableSpec, cast_to_spec, require_sources
 from shelfcast.sources.warehouse import Warehouse
 
 RETAIL_SOURCES = ["retail_calendar", "sell_prices", "unit_sales_wide"]
-HOT_SERIES_ROWS = inputs.HOT_SERIES_ROWS
 
 
 def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
@@ -83,15 +83,18 @@ def weekly_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the weekly fact, then the weekly feature table from it."""
     wh = inputs.warehouse_for(spark, source_dir)
     wh.write(inputs.fact(spark, source_dir, "max"), "weekly_fact")
-    features = retail.weekly_features(wh.read(spark, "weekly_fact"), hot_series_rows=HOT_SERIES_ROWS)
+    features = retail.weekly_features(wh.read(spark, "weekly_fact"))
     wh.write(features, "weekly_features")
     return wh.read(spark, "weekly_features")
 
 
 def weekly_fact_variant_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Series weeks where the two weekly fact definitions disagree."""
+    calendar = inputs.raw(spark, source_dir, "retail_calendar")
+    weeks = checkpointed(retail.weekly_unit_partials(inputs.daily(spark, source_dir), calendar))
     return retail.weekly_fact_variant_diff(
-        inputs.fact(spark, source_dir, "max"), inputs.fact(spark, source_dir, "first")
+        retail.finish_weeks(weeks, calendar, "max"),
+        retail.finish_weeks(weeks.dropna(subset=retail.GROUP_KEYS), calendar, "first"),
     )
 
 
@@ -114,7 +117,7 @@ def refresh_retail_warehouse(spark: SparkSession, source_dir: str, warehouse: Wa
     )
     fact = retail.weekly_fact(warehouse.read(spark, "daily_sales"), calendar, warehouse.read(spark, "prices"))
     counts.append(("weekly_fact", warehouse.write(fact, "weekly_fact")))
-    features = retail.weekly_features(warehouse.read(spark, "weekly_fact"), hot_series_rows=HOT_SERIES_ROWS)
+    features = retail.weekly_features(warehouse.read(spark, "weekly_fact"))
     counts.append(("weekly_features", warehouse.write(features, "weekly_features")))
     return _counts(spark, counts)
 
@@ -173,7 +176,17 @@ def promo_rollup_by_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_step_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Regular (non-promotional) shelf-price changes of every series."""
-    return reports.price_step_changes(inputs.features(spark, source_dir))
+    return reports.price_step_changes(inputs.fact(spark, source_dir))
+
+
+def price_elasticity_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How strongly weekly units react to shelf price, per category and department."""
+    return reports.price_elasticity_by_category(inputs.fact(spark, source_dir))
+
+
+def revenue_bridge_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each department's revenue change over a year, by price, volume, new and lost series."""
+    return reports.revenue_bridge_by_department(checkpointed(inputs.fact(spark, source_dir)))
 
 
 def store_weekly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:

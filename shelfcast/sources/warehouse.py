@@ -1,10 +1,8 @@
 """Warehouse tables: Parquet folders under one shared root.
 
-Every derived table is rebuilt in full from its inputs and written with ``overwrite``, so a
-rerun, also after a stop midway, leaves exactly one copy of each table. Parquet overwrites
-are not atomic: readers running during a rebuild can see a partial table. Jobs therefore
-never overwrite a table that the same plan reads; each step reads the tables written by the
-steps before it, which also cuts the lineage between steps.
+Every write of a table goes to a new version folder, and a line in the table's ``versions``
+list then makes it the current one. A frame read earlier keeps its own version, and a write
+that stops midway changes nothing. Earlier versions stay until their owner removes them.
 
 The shared root comes from the session's ``spark.checkpoint.dir``: on a cluster that names
 a folder every executor can reach, which is where intermediate tables must live.
@@ -12,8 +10,11 @@ a folder every executor can reach, which is where intermediate tables must live.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,10 +53,25 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{name}"
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
-        return write_table(df, self.path(name), partition_by)
+        """Write ``df`` as the new version of table ``name``; return the rows written."""
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        rows = write_table(df, f"{self.path(name)}/{version}", partition_by)
+        listed = df.sparkSession.createDataFrame([(version,)], "version STRING")
+        listed.coalesce(1).write.mode("append").parquet(f"{self.path(name)}/versions")
+        return rows
+
+    def current(self, spark: SparkSession, name: str) -> str:
+        """The folder of the table's current version."""
+        versions = spark.read.schema("version STRING").parquet(f"{self.path(name)}/versions")
+        return f"{self.path(name)}/{versions.agg(F.max('version')).first()[0]}"
 
     def append(self, df: DataFrame, name: str) -> int:
-        return write_table(df, self.path(name), mode="append")
+        """Add rows to the current version, or start the table with them."""
+        try:
+            path = self.current(df.sparkSession, name)
+        except AnalysisException:
+            return self.write(df, name)
+        return write_table(df, path, mode="append")
 
     def reload(self, spark: SparkSession, df: DataFrame, name: str) -> int:
         """Empty table ``name`` and load ``df`` into it, keeping the table's schema.
@@ -69,14 +85,14 @@ class Warehouse:
         if missing:
             raise ValueError(f"rows for {name!r} lack columns {missing}")
         shaped = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        return write_table(shaped, self.path(name))
+        return self.write(shaped, name)
 
     def create_empty(self, spark: SparkSession, name: str, schema: T.StructType) -> None:
         """Create (or reset) table ``name`` as an empty table with the given columns."""
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
+        self.write(spark.createDataFrame([], schema), name)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.path(name))
+        return spark.read.parquet(self.current(spark, name))
 
     @staticmethod
     def under_checkpoint(spark: SparkSession, *parts: str) -> "Warehouse":

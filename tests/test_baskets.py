@@ -76,3 +76,14 @@ def test_orphans_and_cadence(spark):
     cadence = {r["user_id"]: r for r in baskets.user_order_cadence(orders).collect()}
     assert cadence[1]["last_eval_set"] == "train" and cadence[1]["last_order_number"] == 10
     assert cadence[2]["orders"] == 2 and cadence[2]["last_eval_set"] == "Prior"
+
+
+def test_user_product_reorder_features(spark):
+    # Made-up orders: the product is repeated within order 1 and bought again in order 2.
+    orders = spark.createDataFrame(
+        [(1, 7, "prior", 1), (2, 7, "prior", 6), (3, 7, "train", 7)], "order_id LONG, user_id LONG, eval_set STRING, order_number INT"
+    )
+    lines = spark.createDataFrame([(1, 5, 0), (1, 5, 0), (2, 5, 1), (3, 5, 1)], "order_id LONG, product_id LONG, reordered LONG")
+    row = baskets.user_product_reorder_features(orders, lines).first()
+    assert (row["user_id"], row["product_id"], row["orders"], row["last_week_id"]) == (7, 5, 2, 1)
+    assert abs(row["reorder_share"] - 1 / 3) < 1e-12

@@ -157,3 +157,36 @@ def test_price_step_changes(spark):
     rows = reports.price_step_changes(feats).collect()
     assert [(r["wm_yr_wk"], float(r["old_price"]), float(r["new_price"])) for r in rows] == [(8, 2.0, 2.4)]
     assert math.isclose(rows[0]["change_pct"], 0.2)
+
+
+def _steps(spark, prices):
+    rows = reports.price_step_changes(flat_price_fact(spark, prices)).orderBy("wm_yr_wk").collect()
+    return [(r["wm_yr_wk"], float(r["old_price"]), float(r["new_price"])) for r in rows]
+
+
+def test_a_lasting_cut_is_a_regular_price_change(spark):
+    assert _steps(spark, ["2.00"] * 3 + ["1.50"] * 8) == [(4, 2.0, 1.5)]
+    assert _steps(spark, ["2.00"] * 3 + ["1.50"] * 6 + ["2.00"] * 3) == []
+    assert _steps(spark, ["2.00"] * 3 + ["1.50"]) == []
+
+
+def test_elasticity_ignores_price_levels_between_series(spark):
+    # Made-up weeks: units fall with the square of the price in both series.
+    base = flat_price_fact(spark, ["1.00", "2.00", "4.00"])
+    one = base.withColumn("units_sold", (64 / F.col("sell_price") ** 2).cast("bigint"))
+    other = one.withColumn("item_id", F.lit("other")).withColumn("sell_price", (F.col("sell_price") * 10).cast("decimal(18,4)"))
+    row = reports.price_elasticity_by_category(one.unionByName(other)).first()
+    assert (row["rank"], row["observations"], row["series"]) == (1, 6, 2)
+    assert math.isclose(row["elasticity"], -2)
+    assert reports.price_elasticity_by_category(flat_price_fact(spark, ["1.00"] * 3)).first()["elasticity"] is None
+
+
+def test_revenue_bridge_adds_up(spark):
+    # Made-up weeks with two weeks a year: one series in both years, one only in the second.
+    fact = flat_price_fact(spark, ["1.00", "1.00", "2.00", "2.00"])
+    new = fact.where("wm_yr_wk >= 3").withColumn("item_id", F.lit("new"))
+    fact = fact.unionByName(new).withColumn("units_sold", F.lit(10).cast("bigint"))
+    fact = fact.withColumn("revenue", (F.col("units_sold") * F.col("sell_price")).cast("decimal(38,4)"))
+    row = reports.revenue_bridge_by_department(fact, weeks=2).first()
+    names = ["previous_revenue", "current_revenue", "price_effect", "volume_effect", "new_effect", "lost_effect"]
+    assert [float(row[n]) for n in names] == [20, 80, 20, 0, 40, 0]

@@ -86,3 +86,23 @@ def test_a_table_stored_as_a_folder_is_streamed_whole(spark, small_dir, scratch)
         query = stream.writeStream.foreachBatch(lambda df, _, seen=seen: seen.append(df.count())).trigger(availableNow=True).start()
         query.awaitTermination()
         assert sum(seen) == lines.count()
+
+
+def test_a_first_batch_without_rows_of_interest(spark, small_dir, scratch):
+    orders = read_table(spark, small_dir, "basket_orders")
+    products = read_table(spark, small_dir, "products")
+    lines = read_table(spark, small_dir, "order_lines_prior")
+    job = ProductBaseStream(spark, orders, products, Warehouse(f"{scratch}/wh"))
+    job.handle_batch(lines.limit(0), 0)
+    assert job.read_base().count() == 0
+    job.handle_batch(lines, 1)
+    expected = baskets.product_period_base(baskets.prior_order_lines(orders, lines), products)
+    assert _bag(job.read_base()) == _bag(expected.select(*job.read_base().columns))
+
+
+def test_an_earlier_result_outlives_a_new_version(spark, scratch):
+    warehouse = Warehouse(f"{scratch}/wh")
+    warehouse.write(spark.range(3), "numbers")
+    before = warehouse.read(spark, "numbers")
+    warehouse.write(spark.range(5), "numbers")
+    assert before.count() == 3 and warehouse.read(spark, "numbers").count() == 5
