@@ -48,7 +48,7 @@ def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> Da
 
 
 def documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents, without sentences that repeat a run of three sentences seen before."""
+    """All documents, without runs of three sentences or passages of over 50 words seen before."""
     return dedup_sentences(_table(spark, source_dir, "documents"))
 
 

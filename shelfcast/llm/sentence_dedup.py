@@ -1,25 +1,166 @@
-"""Substring deduplication over sliding runs of sentences."""
+"""Substring deduplication over runs of sentences and over passages of many words."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shelfcast.llm.arrow import map_texts
+
+#: A word that ends in one of these ends its sentence; so does a line end.
+END_MARKS = frozenset(".!?。！？")
+_BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+
+
+def words_and_sentences(text: str | None) -> tuple[list[str], np.ndarray]:
+    """The words of a text, and where its sentences start and end among them."""
+    words: list[str] = []
+    ends = [0]
+    for line in (text or "").split("\n"):
+        words += line.split()
+        ends.append(len(words))
+    marked = np.flatnonzero(np.fromiter((w[-1] in END_MARKS for w in words), bool, len(words))) + 1
+    return words, np.union1d(np.array(ends), marked)
+
+
+class RunHashes:
+    """Two hashes for any run of words of a text, from running sums."""
+
+    def __init__(self, words: list[str]) -> None:
+        import xxhash
+
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        self.sums, self.shifts = [], []
+        for base in _BASES:
+            powers, inverse = (np.full(len(words) + 1, b, np.uint64) for b in (base, pow(base, -1, 1 << 64)))
+            powers[0] = inverse[0] = 1
+            self.sums.append(np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * np.cumprod(powers)[:-1])]))
+            self.shifts.append(np.cumprod(inverse))
+
+    def of(self, starts: np.ndarray, ends: np.ndarray, which: int = 0) -> np.ndarray:
+        sums = self.sums[which]
+        return ((sums[ends] - sums[starts]) * self.shifts[which][starts]).view(np.int64)
+
+
+def sentence_runs(words: list[str], bounds: np.ndarray, run_length: int, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last word (exclusive) of each run of sentences with at least ``min_chars`` characters."""
+    starts, ends = bounds[:-run_length], bounds[run_length:]
+    size = np.concatenate([[0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)])
+    long = size[ends] - size[starts] - run_length >= min_chars
+    return starts[long], ends[long]
+
+
+def anchors(hashes: RunHashes, n_words: int, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Half-length runs, chosen by content so that equal passages hold an equal one at the same place.
+
+    Of all half-length runs inside a passage, the one with the smallest hash is an anchor.
+    """
+    half = (passage_words + 1) // 2
+    if n_words < passage_words:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    starts = np.arange(n_words - half + 1)
+    inside = np.lib.stride_tricks.sliding_window_view(hashes.of(starts, starts + half), passage_words - half + 1)
+    starts = np.unique(np.arange(len(inside)) + inside.argmin(axis=1))
+    return starts, starts + half
 
-from shelfcast.llm.repeated_runs import remove_repeated_runs
 
-#: A sentence ends after its closing mark and one white space, or at a line end.
-SENTENCE_END = r"(?<=[.!?。！？]\s)|(?<=\n)"
+def without_runs(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[str, int]:
+    """The text without some runs of words, and how many of its sentences lost words."""
+    words, bounds = words_and_sentences(text)
+    places = [m.span() for m in re.finditer(r"\S+", text)]
+    change = np.bincount(starts, minlength=len(words) + 1) - np.bincount(ends, minlength=len(words) + 1)
+    gone = np.cumsum(change) > 0
+    edges = np.flatnonzero(np.diff(gone, prepend=False))
+    kept, at = [], 0
+    for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
+        kept.append(text[at : places[a][0]])
+        at = places[b - 1][1] + 1
+    touched = np.searchsorted(bounds, np.flatnonzero(gone), side="right")
+    return "".join([*kept, text[at:]]), len(np.unique(touched))
 
 
 def dedup_sentences(
-    docs: DataFrame, run_length: int = 3, min_chars: int = 40, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, run_length: int = 3, min_chars: int = 40, passage_words: int = 51, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Remove every sentence inside a run of ``run_length`` sentences that occurred before.
+    """Remove all text that stood in the corpus before, in long enough stretches.
+
+    These are runs of ``run_length`` whole sentences with at least ``min_chars`` characters,
+    and passages of at least ``passage_words`` words, wherever in a sentence they start or
+    end. The first occurrence stays, by document id and then by place in the text. White
+    space counts only as a border between words.
+
+    Returns all columns, the text without the removed words, and ``n_removed``, the number of
+    sentences that lost words. A null text stays null. Rows that repeat both id and text count
+    as one document. An input column named ``n_removed`` is replaced.
 
-    A passage shared by several documents stays in the first one only, also where the rest of
-    the documents differ. Returns all columns, the text without the removed sentences, and
-    ``n_removed``. A null text stays null; a text of fewer than ``run_length`` sentences stays
-    as it is; runs shorter than ``min_chars`` characters may repeat. Rows that repeat both id
-    and text count as one document. An input column named ``n_removed`` is replaced.
+    Hashing every passage of a corpus would take several times its size. Each text therefore
+    first gives a few anchors, of which equal passages share at least one; only the passages
+    around anchors that occur twice are hashed and compared, with 128 bits.
     """
-    return remove_repeated_runs(docs, F.split(text_col, SENTENCE_END), run_length, min_chars, "", id_col, text_col)
+    longs, ints = T.ArrayType(T.LongType()), T.ArrayType(T.IntegerType())
+    key = [F.col(id_col).alias("_doc"), F.xxhash64(text_col).alias("_version")]
+
+    def find():
+        def step(shard):
+            hashed, places = [], []
+            for text in shard[text_col].to_pylist():
+                words, bounds = words_and_sentences(text)
+                hashes = RunHashes(words)
+                runs, some = sentence_runs(words, bounds, run_length, min_chars), anchors(hashes, len(words), passage_words)
+                hashed.append(np.concatenate([hashes.of(*runs), hashes.of(*some)]))
+                places.append(np.concatenate([~runs[0], some[0]]))
+            return hashed, places
+
+        return step
+
+    def compare():
+        def step(shard):
+            made = [], [], [], []
+            for text, found in zip(shard[text_col].to_pylist(), shard["_found"].to_pylist(), strict=True):
+                words, bounds = words_and_sentences(text)
+                hashes, found = RunHashes(words), np.array(found, np.int64)
+                first = ~found[found < 0]
+                last = bounds[np.searchsorted(bounds, first) + run_length]
+                back = np.arange(passage_words - (passage_words + 1) // 2 + 1)
+                around = np.unique(found[found >= 0][:, None] - back)
+                around = around[(around >= 0) & (around + passage_words <= len(words))]
+                starts, ends = np.concatenate([first, around]), np.concatenate([last, around + passage_words])
+                for column, values in zip(made, (hashes.of(starts, ends), hashes.of(starts, ends, 1), starts, ends), strict=True):
+                    column.append(values)
+            return made
+
+        return step
+
+    def cut():
+        def step(shard):
+            rows = zip(*(shard[c].to_pylist() for c in (text_col, "_starts", "_ends")), strict=True)
+            left = [without_runs(t, np.array(a), np.array(b)) if a else (t, 0) for t, a, b in rows]
+            return [t for t, _ in left], [n for _, n in left]
+
+        return step
+
+    def with_text(found: DataFrame, how: str) -> DataFrame:
+        same = F.col(id_col).eqNullSafe(F.col("_doc")) & (F.xxhash64(text_col) == F.col("_version"))
+        return docs.join(found, same, how)
+
+    # A sentence run is told from an anchor by its inverted, negative place.
+    marks = map_texts(docs.select(*key, text_col), find, [T.StructField("_hash", longs), T.StructField("_at", ints)], ["_doc", "_version"], text_col)
+    marks = marks.select("_doc", "_version", F.explode(F.arrays_zip("_hash", "_at")).alias("_mark")).select("_doc", "_version", "_mark.*")
+    twice = marks.withColumn("_n", F.count("*").over(Window.partitionBy("_hash"))).where("_n > 1")
+    found = twice.groupBy("_doc", "_version").agg(F.collect_set("_at").alias("_found"))
+
+    fields = [T.StructField("h1", longs), T.StructField("h2", longs), T.StructField("start", ints), T.StructField("end", ints)]
+    runs = map_texts(with_text(found, "inner").select("_doc", "_version", text_col, "_found"), compare, fields, ["_doc", "_version"], text_col, reads=["_found"])
+    runs = runs.select("_doc", "_version", F.explode(F.arrays_zip("h1", "h2", "start", "end")).alias("_run")).select("_doc", "_version", "_run.*")
+    place = F.struct("_doc", "_version", "start")
+    first = F.first(place).over(Window.partitionBy("h1", "h2").orderBy("_doc", "_version", "start"))
+    later = runs.withColumn("_first", first).where(~place.eqNullSafe(F.col("_first")))
+    spans = later.groupBy("_doc", "_version").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
+    spans = spans.select("_doc", "_version", F.col("_spans.start").alias("_starts"), F.col("_spans.end").alias("_ends"))
+
+    fields = [T.StructField(text_col, T.StringType()), T.StructField("n_removed", T.LongType())]
+    return map_texts(with_text(spans, "left"), cut, fields, docs.columns, text_col, reads=["_starts", "_ends"])
