@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import zlib
 from collections.abc import Callable
 from pathlib import Path
@@ -38,17 +39,21 @@ _PIECES = T.ArrayType(
 
 
 def load_encoder(path: str):
-    """A byte-pair encoder from a file of ``base64(token) rank`` lines."""
+    """A byte-pair encoder from a file of ``base64(token) rank`` lines.
+
+    The JSON file of the same name beside it lists the added tokens, such as the end-of-text mark.
+    """
     import tiktoken
 
     lines = Path(path).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(Path(path).stem, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    added = {t["content"]: t["id"] for t in json.loads(Path(path).with_suffix(".json").read_text("utf-8"))["added_tokens"]}
+    return tiktoken.Encoding(Path(path).stem, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_ids(encoder, text: str | None, end_id: int) -> np.ndarray:
     """All token ids of a text and the end id; a null text counts as empty."""
-    return np.array([*encoder.encode_ordinary(text or ""), end_id], "<u4")
+    return np.array([*encoder.encode(text or "", allowed_special="all"), end_id], "<u4")
 
 
 def token_pieces(
