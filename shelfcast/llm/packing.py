@@ -23,8 +23,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 GROUP_SIZE = 50_000
 #: Groups that exchange documents with each other in one repacking step.
 FAN_IN = 16
-#: Least-filled sequences a group gives up for each sequence it stays above its bound.
-RELEASED_PER_GAP = 64
+#: Pieces a group passes on at most, so that the groups of the next step are no larger than the first ones.
+MOST_RELEASED = GROUP_SIZE // FAN_IN
+#: Up to how many parts of the capacity the lower bound rounds lengths to.
+MOST_PARTS = 64
 
 _PIECES = T.ArrayType(
     T.StructType(
@@ -85,14 +87,22 @@ def fewest_sequences(lengths: np.ndarray, capacity: int) -> int:
     """A lower bound on the sequences these lengths need, from dual-feasible functions.
 
     For each t up to half the capacity, lengths above ``capacity - t`` count as a whole
-    sequence and lengths below t as nothing; no packing can beat any of these sums.
+    sequence and lengths below t as nothing. The lengths between count as they are, or
+    rounded to k-ths of the capacity: of lengths above a (k+1)-th, no more than k fit. No
+    packing can beat any of these sums.
     """
     count = np.bincount(lengths, minlength=capacity + 1)
-    tokens = np.concatenate([[0], np.cumsum(count * np.arange(capacity + 1))])
     above = np.concatenate([np.cumsum(count[::-1])[::-1], [0]])
+    size = np.arange(capacity + 1)
     t = np.arange(capacity // 2 + 1)
-    totals = above[capacity - t + 1] * capacity + tokens[capacity - t + 1] - tokens[t]
-    return int(-(-totals.max() // capacity))
+    fewest = 0
+    for k in range(MOST_PARTS + 1):
+        whole = capacity * max(k, 1)
+        rounded = np.where((k + 1) * size % capacity == 0, k * size, (k + 1) * size // capacity * capacity) if k else size
+        tokens = np.concatenate([[0], np.cumsum(count * rounded)])
+        totals = above[capacity - t + 1] * whole + tokens[capacity - t + 1] - tokens[t]
+        fewest = max(fewest, int(-(-totals.max() // whole)))
+    return fewest
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,12 +126,11 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset
 
 
-def _released(lengths: np.ndarray, sequence: np.ndarray, capacity: int) -> np.ndarray:
-    """Which pieces lie in the least-filled sequences, if there are more than the bound asks for."""
-    fill = np.bincount(sequence, weights=lengths)
-    gap = len(fill) - fewest_sequences(lengths, capacity)
-    loose = np.zeros(len(fill), bool)
-    loose[np.argsort(fill, kind="stable")[: gap * RELEASED_PER_GAP]] = True
+def _released(lengths: np.ndarray, sequence: np.ndarray) -> np.ndarray:
+    """Which pieces lie in the least-filled sequences, up to ``MOST_RELEASED`` pieces."""
+    emptiest = np.argsort(np.bincount(sequence, weights=lengths), kind="stable")
+    loose = np.zeros(len(emptiest), bool)
+    loose[emptiest[np.cumsum(np.bincount(sequence)[emptiest]) <= MOST_RELEASED]] = True
     return loose[sequence]
 
 
@@ -134,7 +143,7 @@ def _group_packer(step: int, capacity: int) -> Callable[[pd.DataFrame], pd.DataF
         if step == 0 or sequence.max() + 1 < frame["sequence_id"].nunique():
             frame = frame.assign(sequence_id=(step << 56) + (group << 24) + sequence, offset=offset)
         dense = frame["sequence_id"].factorize()[0]
-        return frame.assign(_open=_released(lengths, dense, capacity), _group=group // FAN_IN)
+        return frame.assign(_open=_released(lengths, dense), _group=group // FAN_IN)
 
     return pack
 
@@ -142,9 +151,9 @@ def _group_packer(step: int, capacity: int) -> Callable[[pd.DataFrame], pd.DataF
 def pack_pieces(pieces: DataFrame, capacity: int = 1024, group_size: int = GROUP_SIZE) -> DataFrame:
     """Assign every piece a ``sequence_id`` and an ``offset`` in it.
 
-    Pieces are dealt into groups that are packed apart by best-fit decreasing. A lower bound
-    certifies a group's result; a group above its bound releases its least-filled sequences,
-    and the released documents of several groups are packed again together. The new packing
+    Pieces are dealt into groups that are packed apart by best-fit decreasing. Each group
+    releases its least-filled sequences, a fixed number of pieces at most, and the released
+    pieces of several groups are packed again together; all others keep their place. The new packing
     counts only if it takes fewer sequences. This goes on until one group is left, so what
     the grouping costs does not grow with the number of groups.
     """
