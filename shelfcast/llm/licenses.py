@@ -16,6 +16,10 @@ TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "You may not use this file except in compliance with the Apache License, Version 2.0.",
+        "You may not use this file except in compliance with the License.",
+    ],
+    "All-Rights-Reserved": [
+        "All rights reserved.",
     ],
     "BSD-3-Clause": [
         "Released under the BSD 3-Clause License.",
@@ -45,7 +49,19 @@ TEMPLATES = {
         "This file is subject to the terms of the Mozilla Public License, version 2.0.",
     ],
 }
-FAMILIES = ["unknown", *TEMPLATES]
+#: Notices of no family above; the classifier learns from them what else a notice looks like.
+OTHER_NOTICES = [
+    "This work is licensed under the terms of the Public Licence.",
+    "Distributed under the terms of the licence agreement.",
+    "Copyright by the authors.",
+    "Reproduced with permission of the copyright holder.",
+    "Some rights reserved.",
+    "No part of this work may be copied without written permission.",
+]
+#: The classes of the classifier: plain text, each family, and other notices.
+FAMILIES = ["plain", *TEMPLATES, "unknown"]
+#: General words of a notice; a paragraph without any of them or an anchor is passed over.
+NOTICE_WORDS = "licen[cs]|copyright|©|rights|reserved|permission|permitted"
 #: Share of a template's word pairs that a paragraph must hold to confirm its family.
 AGREEMENT = 0.6
 FEATURES = 1 << 11
@@ -84,7 +100,7 @@ def anchors(agreement: float = AGREEMENT) -> list[str]:
 def _examples(copies: int = 40, seed: int = 3) -> list[tuple[int, str]]:
     """Notices of each family with words left out or filler words around them."""
     rng, rows = random.Random(seed), []
-    for label, texts in enumerate(TEMPLATES.values(), start=1):
+    for label, texts in enumerate([*TEMPLATES.values(), OTHER_NOTICES], start=1):
         for text in texts:
             for _ in range(copies):
                 words = [w for w in text.split() if rng.random() > 0.08]
@@ -102,7 +118,7 @@ def train_license_model(docs: DataFrame, background: int = 3000, text_col: str =
     """
     total = max(1, docs.count())
     some = docs.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < (1 << 30) * min(1.0, background / total))
-    plain = some.select(F.lit(0).alias("label"), F.substring_index(text_col, "\n", 1).alias("paragraph")).where("length(paragraph) > 0 and not lower(paragraph) like '%licen%'").limit(background)
+    plain = some.select(F.lit(0).alias("label"), F.substring_index(text_col, "\n", 1).alias("paragraph")).where("length(paragraph) > 0 and not lower(paragraph) rlike 'licen[cs]|copyright|©|rights reserved'").limit(background)
     known = docs.sparkSession.createDataFrame(_examples(), "label int, paragraph string")
     rows = _with_features(known.union(plain).coalesce(4))
     held = F.pmod(F.xxhash64("paragraph"), F.lit(4)) == 0
@@ -127,29 +143,31 @@ def find_licenses(docs: DataFrame, model, believed: float, id_col: str = "doc_id
 
     A notice holds its ``paragraph`` number, ``family``, ``probability`` and ``agreement``
     with the closest template. A paragraph counts if the classifier believes in a family and
-    a template of that family confirms it; where it is surely a notice but no template
-    agrees, the family is ``unknown``. Paragraphs without any anchor word cannot agree with a
-    template and are passed over. Null and empty texts have no notices; repeated ids are
+    a template of that family confirms it; where it is surely
+    a notice but no template agrees, the family is ``unknown``. ``probability`` is that of a
+    notice of any kind. Paragraphs without any word of a notice are passed over. Null and empty texts have no notices; repeated ids are
     one document; other columns are not read.
     """
-    anchor = rf"\b(?:{'|'.join(anchors())})\b"
+    anchor = rf"\b(?:{'|'.join(anchors())})\b|{NOTICE_WORDS}"
     paragraphs = (
         docs.where(F.lower(text_col).rlike(anchor))
         .select(id_col, F.posexplode(F.split(text_col, "\n")).alias("at", "paragraph"))
         .where(F.lower("paragraph").rlike(anchor))
     )
     scored = model.transform(_with_features(paragraphs))
+    likely = F.slice(vector_to_array("probability"), 2, len(FAMILIES) - 1)
     named = scored.select(
         id_col,
         "at",
         "terms",
-        F.array(*map(F.lit, FAMILIES))[F.col("prediction").cast("int")].alias("family"),
-        F.array_max(vector_to_array("probability")).alias("probability"),
+        "paragraph",
+        F.array(*map(F.lit, FAMILIES[1:]))[F.array_position(likely, F.array_max(likely)).cast("int") - 1].alias("family"),
+        (1 - vector_to_array("probability")[0]).alias("probability"),
     )
-    judged = named.withColumn("agreement", _agreement(F.col("family"), F.col("terms")))
+    judged = named.withColumn("agreement", F.coalesce(_agreement(F.col("family"), F.col("terms")), F.lit(0.0)))
     family = F.when(F.col("agreement") >= AGREEMENT, F.col("family")).otherwise("unknown")
     notice = F.struct(F.col("at").alias("paragraph"), family.alias("family"), "probability", "agreement")
-    believable = (F.col("family") != "unknown") & (F.col("probability") >= believed)
+    believable = F.col("probability") >= believed
     notices = judged.groupBy(id_col).agg(F.sort_array(F.collect_set(F.when(believable, notice))).alias("notices"))
     empty = F.expr("array()").cast(notices.schema["notices"].dataType)
     return docs.select(id_col).join(notices.withColumnRenamed(id_col, "_doc"), F.col(id_col).eqNullSafe(F.col("_doc")), "left").select(
