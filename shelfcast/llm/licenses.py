@@ -128,14 +128,40 @@ def train_license_model(docs: DataFrame, background: int = 3000, text_col: str =
     return model, min(0.9, max(0.5, worst or 0.5))
 
 
-def _agreement(family: Column, terms: Column) -> Column:
-    """The largest share of a template's word pairs, over the family's templates."""
-    known = []
+#: Version numbers and clause counts, by the words around them.
+_NUMBER = r"(?:version|licen[cs]e|by|nc|nd|sa|attribution|commercial|derivatives|derivs|alike|bsd|gpl|mpl|apache|v)[\s,(-]*v?(\d(?:\.\d+)?)(?!\d)"
+#: Words that make a licence another one.
+VARIANTS = {
+    "nc": r"\bnc\b|non-?\s?commercial",
+    "nd": r"\bnd\b|no-?\s?deriv",
+    "sa": r"\bsa\b|share-?\s?alike",
+    "lesser": r"\blesser\b|\blgpl|\blibrary general\b",
+    "affero": r"\baffero\b|\bagpl",
+}
+
+
+def _numbers(text: str) -> list[str]:
+    return sorted({re.sub(r"\.0$", "", n) for n in re.findall(_NUMBER, text.lower())})
+
+
+def _agreement(family: Column, terms: Column, paragraph: Column) -> Column:
+    """The largest share of a template's word pairs, over the family's templates.
+
+    A template only counts if the paragraph (in lower case) names its version or clause
+    count, and the same variants: those words set licences apart that else read alike.
+    """
+    numbers = F.transform(F.regexp_extract_all(paragraph, F.lit(_NUMBER), F.lit(1)), lambda n: F.regexp_replace(n, r"\.0$", ""))
+    variants = F.concat_ws(" ", *(F.when(paragraph.rlike(p), F.lit(v)) for v, p in VARIANTS.items()))
+    shares = []
     for name, texts in TEMPLATES.items():
-        pairs = [sorted({f"{a} {b}" for a, b in zip(w, w[1:], strict=False)}) for w in map(_words, texts)]
-        known += [F.lit(name), F.array(*(F.array(*map(F.lit, p)) for p in pairs))]
-    shares = F.transform(F.create_map(*known)[family], lambda pairs: F.size(F.array_intersect(terms, pairs)) / F.size(pairs))
-    return F.array_max(shares)
+        for text in texts:
+            words = _words(text)
+            pairs = F.array(*(F.lit(f"{a} {b}") for a, b in sorted(set(zip(words, words[1:], strict=False)))))
+            same = variants == " ".join(v for v, p in VARIANTS.items() if re.search(p, text.lower()))
+            for number in _numbers(text):
+                same &= F.array_contains(numbers, number)
+            shares.append(F.when((family == name) & same, F.size(F.array_intersect(terms, pairs)) / F.size(pairs)))
+    return F.greatest(*shares)
 
 
 def find_licenses(docs: DataFrame, model, believed: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -143,7 +169,7 @@ def find_licenses(docs: DataFrame, model, believed: float, id_col: str = "doc_id
 
     A notice holds its ``paragraph`` number, ``family``, ``probability`` and ``agreement``
     with the closest template. A paragraph counts if the classifier believes in a family and
-    a template of that family confirms it; where it is surely
+    a template of that family confirms it, version and variant included; where it is surely
     a notice but no template agrees, the family is ``unknown``. ``probability`` is that of a
     notice of any kind. Paragraphs without any word of a notice are passed over. Null and empty texts have no notices; repeated ids are
     one document; other columns are not read.
@@ -164,7 +190,7 @@ def find_licenses(docs: DataFrame, model, believed: float, id_col: str = "doc_id
         F.array(*map(F.lit, FAMILIES[1:]))[F.array_position(likely, F.array_max(likely)).cast("int") - 1].alias("family"),
         (1 - vector_to_array("probability")[0]).alias("probability"),
     )
-    judged = named.withColumn("agreement", F.coalesce(_agreement(F.col("family"), F.col("terms")), F.lit(0.0)))
+    judged = named.withColumn("agreement", F.coalesce(_agreement(F.col("family"), F.col("terms"), F.lower("paragraph")), F.lit(0.0)))
     family = F.when(F.col("agreement") >= AGREEMENT, F.col("family")).otherwise("unknown")
     notice = F.struct(F.col("at").alias("paragraph"), family.alias("family"), "probability", "agreement")
     believable = F.col("probability") >= believed
