@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ def _runs(parts: Column, length: int) -> Column:
             F.xxhash64(*texts).alias("h1"),
             F.xxhash64(F.lit(length), *texts).alias("h2"),
             sum((F.length(t) for t in texts), F.lit(0)).alias("chars"),
+            reduce(or_, (t.rlike(r"[\p{L}\p{N}]") for t in texts)).alias("wordy"),
             members[0]["at"].alias("start"),
             members[-1]["at"].alias("end"),
         )
@@ -30,7 +34,7 @@ def remove_repeated_runs(
 
     ``pieces`` cuts the text into an array whose parts, put together with ``joiner``, are the
     text again. Blank pieces are passed over when runs are formed. A run of fewer than
-    ``min_chars`` characters may repeat. "First" is by document id, then by place in the text.
+    ``min_chars`` characters, or without any letter or digit, may repeat. "First" is by document id, then by place in the text.
 
     Runs meet through a 128-bit hash. The first place of each run is a map-side combined
     minimum, so a run that a third of all documents share does not gather in one task; the
@@ -42,7 +46,7 @@ def remove_repeated_runs(
         docs.select(*key, F.filter(numbered, lambda x: x["text"] != "").alias("_parts"))
         .select("_doc", "_version", F.explode(_runs(F.col("_parts"), run_length)).alias("_run"))
         .select("_doc", "_version", "_run.*")
-        .where(F.col("chars") >= min_chars)
+        .where((F.col("chars") >= min_chars) & F.col("wordy"))
     )
     place = F.struct("_doc", "_version", "start")
     first = runs.groupBy("h1", "h2").agg(F.min(place).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
