@@ -30,13 +30,14 @@ def _moves(edges: DataFrame, turn: int) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the edges (``a``, ``b``) with one node of its component.
 
-    In each round the nodes move and take their edges along, until no edge is left. Stars
+    Repeated edges count once; tasks that see the same group may each report it. In each round
+    the nodes move and take their edges along, until no edge is left. Stars
     vanish in a round or two, and long chains shrink by a constant factor each time. Minima
     are combined before the shuffle, so a node with very many neighbours does not gather
     them in one task. Returns ``node`` and ``component``, for nodes that have an edge to
     another node.
     """
-    edges, rounds = checkpointed(edges.where("a != b").select("a", "b")), []
+    edges, rounds = checkpointed(edges.where("a != b").select("a", "b").distinct()), []
     while not rounds or edges.count():
         moved = checkpointed(_moves(edges, len(rounds)))
         rounds.append(moved)
