@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
+from shelfcast.operators.common import broadcast_if_small
+from shelfcast.session import checkpointed
 
 PRIOR = "prior"
 PRODUCT_PERIOD_KEYS = ["week_id", "product_id", "department_id", "aisle_id"]
@@ -85,6 +87,44 @@ def user_product_reorder_features(orders: DataFrame, lines: DataFrame) -> DataFr
     )
 
 
+def product_pair_affinity(prior_lines: DataFrame, products: DataFrame, part_size: int = 200) -> DataFrame:
+    """Pairs of products bought together, and how much more often than chance.
+
+    An order holds a product or not: repeated lines and cart positions do not matter. Products
+    missing from the catalogue are left out. ``lift`` is the number of orders with both products
+    against the number expected if they were bought independently.
+
+    The products of an order meet in parts of about ``part_size``, each pair of parts on its own,
+    so the pairs of a huge order are counted by many tasks.
+    """
+    known = products.select("product_id").distinct()
+    held = prior_lines.select("order_id", "product_id").distinct().join(broadcast_if_small(known), "product_id", "left_semi")
+    held = checkpointed(held)
+    bought = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    all_orders = held.select("order_id").distinct().count()
+
+    parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("order_id")) / part_size).cast("int")
+    dealt = held.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("product_id"), "parts").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    a = dealt.select("order_id", F.col("part").alias("_a"), F.col("other").alias("_b"), F.col("product_id").alias("product_a"))
+    b = dealt.select("order_id", F.col("other").alias("_a"), F.col("part").alias("_b"), F.col("product_id").alias("product_b"))
+    pairs = a.join(b, ["order_id", "_a", "_b"]).where("product_a < product_b")
+    together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+
+    counts = broadcast_if_small(bought)
+    for side in ("a", "b"):
+        together = together.join(counts.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"_{side}")), f"product_{side}")
+    n = F.col("orders_together").cast("double")
+    return together.select(
+        "product_a",
+        "product_b",
+        "orders_together",
+        (n / F.col("_a")).alias("share_of_a"),
+        (n / F.col("_b")).alias("share_of_b"),
+        (n * all_orders / (F.col("_a").cast("double") * F.col("_b"))).alias("lift"),
+    )
+
+
 def product_period_features(base: DataFrame) -> DataFrame:
     """Unit lags and trailing mean and sample deviation per product over order buckets.
 

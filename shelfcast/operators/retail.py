@@ -238,13 +238,14 @@ def weekly_fact(
     return attach_prices(weekly_units(daily, calendar, events), prices)
 
 
-def _series_windows(fact: DataFrame) -> DataFrame:
+def _series_windows(fact: DataFrame, carried: tuple[str, ...]) -> DataFrame:
     """Window columns of the feature build; all windows share one shuffle and sort."""
     w = Window.partitionBy(*SERIES_KEYS).orderBy(*series_order())
     prev4 = w.rowsBetween(-4, -1)
     whole = Window.partitionBy(*SERIES_KEYS)
     return fact.select(
         *schemas.WEEKLY_FACT_COLUMNS,
+        *carried,
         F.lag("units_sold", 1).over(w).alias("lag_1_units"),
         F.lag("units_sold", 2).over(w).alias("lag_2_units"),
         F.lag("units_sold", 4).over(w).alias("lag_4_units"),
@@ -258,7 +259,7 @@ def _series_windows(fact: DataFrame) -> DataFrame:
     )
 
 
-def weekly_features(fact: DataFrame) -> DataFrame:
+def weekly_features(fact: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Demand and price features for every weekly fact row after a series' first.
 
     Offsets count rows of the series ordered by ``week_start_date`` (ties broken by the
@@ -268,10 +269,11 @@ def weekly_features(fact: DataFrame) -> DataFrame:
     series, later weeks included, so they are reporting columns, never model inputs.
 
     A series has one row per week and price row, so its windows are bounded by the calendar.
+    The ``carried`` columns of the fact are kept, after all others.
     """
     price = F.col("sell_price")
     base = F.col("rolling_4w_price_mean")
-    with_base = _series_windows(fact).withColumn(
+    with_base = _series_windows(fact, carried).withColumn(
         "rolling_4w_price_mean",
         F.try_divide(F.col("price_sum_4w").cast("double"), F.col("price_count_4w").cast("double")),
     )
@@ -293,10 +295,48 @@ def weekly_features(fact: DataFrame) -> DataFrame:
         pricing.change_ratio(price, base).alias("price_vs_rolling_4w_pct"),
         flag.alias("promo_flag"),
         pricing.discount_pct(price, base, flag).alias("discount_pct"),
+        *carried,
     )
     return out.where(F.col("lag_1_units").isNotNull())
 
 
+def next_week_rows(fact: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
+    """The feature row that each series would have in the week after its last one.
+
+    The last four rows of a series and a new row without units go through the feature build, so
+    every lag and trailing value is what :func:`weekly_features` gives once that week has come.
+    The new row has the week's shelf price (the highest, if the file holds several), or else the
+    latest price, and the food-benefit flag of the week's days. Series in the calendar's last
+    week, and those whose last week has no units, are left out. Adds ``last_week_start_date``.
+    """
+    newest = Window.partitionBy(*SERIES_KEYS).orderBy(*series_order(descending=True))
+    recent = fact.withColumn("_age", F.row_number().over(newest)).where(F.col("_age") <= 4)
+    weeks = _week_calendar(calendar, "max").where("day_mask = 127")
+    # One row per calendar week, so one ordered task is enough.
+    ahead = weeks.select(
+        F.lag("wm_yr_wk").over(Window.orderBy("wm_yr_wk")).alias("_week"),
+        F.col("wm_yr_wk").alias("_next"),
+        F.col("week_start_date").alias("_start"),
+        "snap_CA",
+        "snap_TX",
+        "snap_WI",
+    )
+    known = prices.select(*PRICE_KEYS, F.col("sell_price").cast(schemas.PRICE).alias("_price")).groupBy(*PRICE_KEYS).agg(F.max("_price").alias("_price"))
+    last = recent.where("_age = 1").join(broadcast_if_small(ahead), F.col("wm_yr_wk") == F.col("_week"))
+    new = last.drop("wm_yr_wk").withColumnRenamed("_next", "wm_yr_wk").join(known, PRICE_KEYS, "left")
+    made = {
+        "week_start_date": F.col("_start"),
+        "units_sold": F.lit(None).cast("bigint"),
+        "sell_price": F.coalesce("_price", "sell_price"),
+        "revenue": F.lit(None).cast(schemas.REVENUE),
+        "snap_flag": pricing.snap_flag(F.col("state_id")).cast("int"),
+        **{c: F.lit(None).cast("string") for c in schemas.EVENT_COLUMNS},
+    }
+    new = new.select(*(made.get(c, F.col(c)).alias(c) for c in schemas.WEEKLY_FACT_COLUMNS), F.col("week_start_date").alias("last_week_start_date"))
+    both = new.unionByName(recent.select(*schemas.WEEKLY_FACT_COLUMNS), allowMissingColumns=True)
+    return weekly_features(both, carried=("last_week_start_date",)).where("last_week_start_date is not null")
+
+
 def weekly_fact_variant_diff(fact_max: DataFrame, fact_first: DataFrame) -> DataFrame:
     """Series weeks where the two weekly fact definitions disagree.
 

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.operators import baskets, forecasting, modeling, quality
+from shelfcast.operators import baskets, forecasting, modeling, next_basket, quality
 from shelfcast.operators.forecasting import ModelArtifact
 from shelfcast.plans import inputs
+from shelfcast.session import checkpointed
 from shelfcast.sources.tables import TableSpec, cast_to_spec, require_sources
 from shelfcast.sources.warehouse import Warehouse
 
@@ -145,6 +146,27 @@ def user_product_reorder_features(spark: SparkSession, source_dir: str) -> DataF
     )
 
 
+def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products bought together more often than chance would have it."""
+    return baskets.product_pair_affinity(inputs.prior_lines(spark, source_dir), inputs.raw(spark, source_dir, "products"))
+
+
+def next_basket_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the reorder model on known next orders, save it and predict the unknown ones.
+
+    The saved model's ``metrics`` tell its error on held-out users; ``next_basket_metrics`` in
+    the warehouse holds them as a table.
+    """
+    warehouse = inputs.warehouse_for(spark, source_dir)
+    orders = inputs.raw(spark, source_dir, "basket_orders")
+    candidates = checkpointed(next_basket.reorder_candidates(orders, inputs.raw(spark, source_dir, "order_lines_prior")))
+    labelled = next_basket.labelled_candidates(candidates, orders, inputs.raw(spark, source_dir, "order_lines_train"))
+    model = next_basket.train_reorder_model(checkpointed(labelled), warehouse.path("reorder_model"))
+    schema = "fitted_pairs BIGINT, repeat_share DOUBLE, held_out_pairs BIGINT, held_out_log_loss DOUBLE, constant_log_loss DOUBLE"
+    warehouse.write(spark.createDataFrame([tuple(model.metrics.values())], schema), "next_basket_metrics")
+    return next_basket.next_basket_predictions(candidates, orders, model)
+
+
 def order_time_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders per day of week and hour."""
     return baskets.order_time_profile(inputs.raw(spark, source_dir, "basket_orders"))

@@ -38,11 +38,12 @@ def daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact(spark: SparkSession, source_dir: str, events: str = "max", series: DataFrame | None = None) -> DataFrame:
     """The weekly fact of all series, or of those whose item and store ``series`` names."""
-    sales, prices = daily(spark, source_dir), raw(spark, source_dir, "sell_prices")
+    wide, prices = raw(spark, source_dir, "unit_sales_wide"), raw(spark, source_dir, "sell_prices")
     if series is not None:
-        sales = sales.join(series, retail.SERIES_KEYS, "left_semi")
+        # Filtered as one row per series, before the days become rows of their own.
+        wide = wide.join(series, retail.SERIES_KEYS, "left_semi")
         prices = prices.join(series, retail.SERIES_KEYS, "left_semi")
-    return retail.weekly_fact(sales, raw(spark, source_dir, "retail_calendar"), prices, events)
+    return retail.weekly_fact(retail.daily_sales(wide), raw(spark, source_dir, "retail_calendar"), prices, events)
 
 
 def features(spark: SparkSession, source_dir: str, series: DataFrame | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.operators import forecasting, modeling, scenarios
+from shelfcast.operators import forecasting, modeling, retail, scenarios
 from shelfcast.operators.forecasting import ModelArtifact
 from shelfcast.plans import inputs
 from shelfcast.plans.retail_jobs import split_summary_of
@@ -171,3 +171,16 @@ def price_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answer every price what-if request with the saved model."""
     model, requests = demand_model(spark, source_dir), inputs.raw(spark, source_dir, "price_requests")
     return scenarios.price_scenarios(requests, _latest_requested(spark, source_dir, requests), model)
+
+
+def forecast_next_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted units of every series for the week after its last observed one."""
+    model = demand_model(spark, source_dir)
+    calendar, prices = (inputs.raw(spark, source_dir, name) for name in ("retail_calendar", "sell_prices"))
+    return scenarios.forecast_next_week(retail.next_week_rows(inputs.fact(spark, source_dir), calendar, prices), model)
+
+
+def best_price_per_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every series, the allowed price that the saved model expects to earn the most."""
+    model = demand_model(spark, source_dir)
+    return scenarios.best_price_per_series(scenarios.latest_feature_row(inputs.features(spark, source_dir)), model)
