@@ -269,17 +269,15 @@ def product_order_partials(prior_lines: DataFrame, products: DataFrame) -> DataF
     return partials.join(products.select("product_id", "department_id", "aisle_id"), "product_id")
 
 
+def merge_order_partials(partials: DataFrame) -> DataFrame:
+    """Combine (period, order) partials of several batches into one row per product and order."""
+    sums = ["lines", "reorders", "cart_sum", "cart_n", "days_sum", "days_n"]
+    return partials.groupBy(*PRODUCT_PERIOD_KEYS, "order_id").agg(*(F.sum(c).alias(c) for c in sums))
+
+
 def base_from_partials(partials: DataFrame) -> DataFrame:
     """The product-period base from (period, order) partials of any number of batches."""
-    per_order = partials.groupBy(*PRODUCT_PERIOD_KEYS, "order_id").agg(
-        F.sum("lines").alias("lines"),
-        F.sum("reorders").alias("reorders"),
-        F.sum("cart_sum").alias("cart_sum"),
-        F.sum("cart_n").alias("cart_n"),
-        F.sum("days_sum").alias("days_sum"),
-        F.sum("days_n").alias("days_n"),
-    )
-    m = per_order.groupBy(*PRODUCT_PERIOD_KEYS).agg(
+    m = merge_order_partials(partials).groupBy(*PRODUCT_PERIOD_KEYS).agg(
         F.sum("lines").cast("bigint").alias("units_sold"),
         F.sum("reorders").cast("bigint").alias("reorder_units"),
         F.count(F.lit(1)).alias("order_count"),

@@ -19,12 +19,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def null_safe_on(left: str, right: str, keys: list[str]):
-    """``left.k <=> right.k`` for every key of two aliased frames; NULL keys match."""
-    cond = None
-    for k in keys:
-        c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
-        cond = c if cond is None else cond & c
-    return cond

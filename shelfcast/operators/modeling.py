@@ -7,7 +7,6 @@ broadcasting it back to the feature rows is bounded by the calendar, not by the
 
 from __future__ import annotations
 
-import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -15,10 +14,13 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.functions.vectors import feature_array
+from shelfcast.session import checkpointed
 
 # Train and test row caps and seed of the bounded-memory training sample.
 SAMPLE_CAPS = {"train": 300_000, "test": 80_000}
 SAMPLE_SEED = 42
+# Equal ranges that the sampling keys are counted by; one small row each and split.
+SAMPLE_RANGES = 1 << 14
 
 
 def distinct_weeks_ranked(features: DataFrame) -> DataFrame:
@@ -90,51 +92,25 @@ def sampled_training_set(
 
     Each occurrence of a row gets its own key from a hash of the row, its occurrence
     number and the seed, so a rerun draws the same rows and a repeated row can be drawn as
-    often as it occurs. Rows below a per-split key threshold, chosen so that more than the
-    cap survive with overwhelming probability, are ranked by key and the first ``cap``
-    kept; the ranking therefore only ever holds about ``cap`` rows per split. If a
-    threshold ever keeps too few rows, that split is ranked in full instead.
+    often as it occurs. The rows with the smallest keys are drawn. Keys are counted by
+    narrow ranges first, which tells how many rows to take from each range: all, none, or in
+    a single range per split the smallest few. So no task ever ranks more than one range.
+    A split without a cap is kept whole.
     """
-    caps = dict(SAMPLE_CAPS if caps is None else caps)
+    caps = SAMPLE_CAPS if caps is None else caps
     cols = split.columns
     counted = split.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
     occurrences = counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_m"))).alias("_occ"))
     keyed = occurrences.withColumn("_key", _uniform_key(cols, F.col("_occ"), seed))
-
-    sizes = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-    def threshold(name: str) -> float:
-        n, cap = sizes.get(name, 0), caps.get(name)
-        if cap is None or n <= cap:
-            return 1.0
-        return min(1.0, (cap + 8.0 * math.sqrt(cap) + 64.0) / n)
-
-    limits = {name: threshold(name) for name in sizes}
-    cond = None
-    for name, t in limits.items():
-        c = (F.col("split") == name) & (F.col("_key") < F.lit(t))
-        cond = c if cond is None else cond | c
-    if cond is None:
-        return split.limit(0)
-    candidates = keyed.where(cond)
-    got = {r["split"]: r["n"] for r in candidates.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    short = [s for s in sizes if got.get(s, 0) < min(sizes[s], caps.get(s, sizes[s]))]
-    if short:
-        relaxed = None
-        for name, t in limits.items():
-            t = 1.0 if name in short else t
-            c = (F.col("split") == name) & (F.col("_key") < F.lit(t))
-            relaxed = c if relaxed is None else relaxed | c
-        candidates = keyed.where(relaxed)
-
-    w = Window.partitionBy("split").orderBy("_key", *cols, "_occ")
-    cap_col = None
-    for name in sizes:
-        cap = caps.get(name)
-        value = F.lit(cap if cap is not None else sizes[name])
-        cap_col = F.when(F.col("split") == name, value) if cap_col is None else cap_col.when(F.col("split") == name, value)
-    ranked = candidates.withColumn("_rn", F.row_number().over(w))
-    return ranked.where(F.col("_rn") <= cap_col).select(*cols)
+    keyed = checkpointed(keyed.withColumn("_range", F.floor(F.col("_key") * SAMPLE_RANGES).cast("int")))
+
+    ranges = keyed.groupBy("split", "_range").agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.partitionBy("split").orderBy("_range")) - F.col("_rows")
+    cap = F.coalesce(*(F.when(F.col("split") == name, F.lit(n)) for name, n in caps.items()), F.lit(2**62))
+    room = ranges.select("split", "_range", (cap - before).alias("_room")).where("_room > 0")
+    place = F.row_number().over(Window.partitionBy("split", "_range").orderBy("_key", "_occ", *cols))
+    drawn = keyed.join(F.broadcast(room), ["split", "_range"]).withColumn("_place", place)
+    return drawn.where("_place <= _room").select(*cols)
 
 
 def evaluate(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

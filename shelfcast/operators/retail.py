@@ -8,12 +8,15 @@ smaller weekly rows, and every feature window shares one shuffle and sort by ser
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.functions import pricing
-from shelfcast.operators.common import broadcast_if_small, null_safe_on
+from shelfcast.operators.common import broadcast_if_small
 from shelfcast.sources.tables import day_columns
 
 GROUP_KEYS = ["item_id", "dept_id", "cat_id", "store_id", "state_id", "wm_yr_wk"]
@@ -337,35 +340,23 @@ def next_week_rows(fact: DataFrame, calendar: DataFrame, prices: DataFrame) -> D
     return weekly_features(both, carried=("last_week_start_date",)).where("last_week_start_date is not null")
 
 
-def weekly_fact_variant_diff(fact_max: DataFrame, fact_first: DataFrame) -> DataFrame:
-    """Series weeks where the two weekly fact definitions disagree.
+def weekly_fact_variant_diff(partials: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Series weeks where the two weekly fact definitions disagree, from their common partials.
 
-    Price columns are ignored. A key present in one variant only, or present in both with
-    different units or events (compared NULL-safely), gives one row.
+    The first-event variant lacks weeks with a NULL key, counts NULL units as 0, and takes the
+    week's first events instead of the largest. Both come from the same row per series week, so
+    they are compared in place: the calendar tells for every week and set of days whether the
+    events differ. Price columns are ignored.
     """
-    keys = GROUP_KEYS
-    cols = [*keys, "units_sold", *schemas.EVENT_COLUMNS]
-    a = fact_max.select(*cols).distinct().withColumn("_in_max", F.lit(True)).alias("a")
-    b = fact_first.select(*cols).distinct().withColumn("_in_first", F.lit(True)).alias("b")
-    joined = a.join(b, null_safe_on("a", "b", keys), "full_outer")
-    in_max = F.col("a._in_max").isNotNull()
-    in_first = F.col("b._in_first").isNotNull()
-    both = in_max & in_first
-    units_differ = both & ~F.col("a.units_sold").eqNullSafe(F.col("b.units_sold"))
-    events_differ = None
-    for e in schemas.EVENT_COLUMNS:
-        c = ~F.col(f"a.{e}").eqNullSafe(F.col(f"b.{e}"))
-        events_differ = c if events_differ is None else events_differ | c
-    events_differ = both & events_differ
-    out = joined.select(
-        *[F.when(in_max, F.col(f"a.{k}")).otherwise(F.col(f"b.{k}")).alias(k) for k in keys],
-        F.when(both, F.lit("both"))
-        .when(in_max, F.lit("max_only"))
-        .otherwise(F.lit("first_only"))
-        .alias("present_in"),
-        units_differ.cast("int").alias("units_differ"),
-        events_differ.cast("int").alias("events_differ"),
-    )
-    return out.where(
-        (F.col("present_in") != "both") | (F.col("units_differ") == 1) | (F.col("events_differ") == 1)
+    week = ["wm_yr_wk", "day_mask"]
+    first = _week_calendar(calendar, "first").select(*week, *(F.col(e).alias(f"first_{e}") for e in schemas.EVENT_COLUMNS))
+    same = reduce(and_, (F.col(e).eqNullSafe(F.col(f"first_{e}")) for e in schemas.EVENT_COLUMNS))
+    events = _week_calendar(calendar, "max").join(first, week).select(*week, (~same).alias("_events"))
+    in_both = reduce(and_, (F.col(k).isNotNull() for k in GROUP_KEYS))
+    out = partials.join(broadcast_if_small(events), week).select(
+        *GROUP_KEYS,
+        F.when(in_both, F.lit("both")).otherwise(F.lit("max_only")).alias("present_in"),
+        (in_both & F.col("units_sold").isNull()).cast("int").alias("units_differ"),
+        (in_both & F.col("_events")).cast("int").alias("events_differ"),
     )
+    return out.where("present_in != 'both' or units_differ = 1 or events_differ = 1")

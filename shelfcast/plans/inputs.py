@@ -18,7 +18,7 @@ from shelfcast.sources.warehouse import Warehouse
 
 # Version of the warehouse layout; tables and stream state written under another
 # version are never read, so a change of table layout starts from a clean folder.
-LAYOUT_VERSION = "v3"
+LAYOUT_VERSION = "v4"
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:

@@ -91,11 +91,7 @@ def weekly_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def weekly_fact_variant_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Series weeks where the two weekly fact definitions disagree."""
     calendar = inputs.raw(spark, source_dir, "retail_calendar")
-    weeks = checkpointed(retail.weekly_unit_partials(inputs.daily(spark, source_dir), calendar))
-    return retail.weekly_fact_variant_diff(
-        retail.finish_weeks(weeks, calendar, "max"),
-        retail.finish_weeks(weeks.dropna(subset=retail.GROUP_KEYS), calendar, "first"),
-    )
+    return retail.weekly_fact_variant_diff(retail.weekly_unit_partials(inputs.daily(spark, source_dir), calendar), calendar)
 
 
 def refresh_retail_warehouse(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> DataFrame:

@@ -56,7 +56,8 @@ def test_first_event_drops_null_keys(spark):
     first = retail.weekly_fact(daily, three_day_calendar(spark), one_price(spark), "first")
     largest = retail.weekly_fact(daily, three_day_calendar(spark), one_price(spark), "max")
     assert first.count() == 2 and largest.count() == 3
-    diff = retail.weekly_fact_variant_diff(largest, first).collect()
+    calendar = three_day_calendar(spark)
+    diff = retail.weekly_fact_variant_diff(retail.weekly_unit_partials(daily, calendar), calendar).collect()
     present = sorted((r["store_id"], r["present_in"]) for r in diff)
     assert ("NY_1", "max_only") in present
     both = [r for r in diff if r["present_in"] == "both"]

@@ -33,3 +33,13 @@ def test_uncapped_split_is_kept_whole(spark):
     split = _split(spark)
     out = modeling.sampled_training_set(split, {"train": 1000, "test": 1000})
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in split.collect())
+
+
+def test_the_smallest_keys_are_drawn_exactly(spark, monkeypatch):
+    """With very few key ranges, one of them is taken in part."""
+    split = _split(spark)
+    whole = modeling.sampled_training_set(split, {"train": 17}).collect()
+    monkeypatch.setattr(modeling, "SAMPLE_RANGES", 3)
+    few = modeling.sampled_training_set(split, {"train": 17}).collect()
+    assert sorted(map(tuple, whole)) == sorted(map(tuple, few)) and Counter(r.split for r in few) == {"train": 17, "test": 15}
+    assert modeling.sampled_training_set(split.limit(0)).count() == 0

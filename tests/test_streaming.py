@@ -100,6 +100,22 @@ def test_a_first_batch_without_rows_of_interest(spark, small_dir, scratch):
     assert _bag(job.read_base()) == _bag(expected.select(*job.read_base().columns))
 
 
+def test_a_batch_reads_only_the_latest_state(spark, small_dir, scratch):
+    """After many batches the state holds two slots per bucket, and a replay changes nothing."""
+    wide = read_table(spark, small_dir, "unit_sales_wide").limit(6)
+    calendar, prices = read_table(spark, small_dir, "retail_calendar"), read_table(spark, small_dir, "sell_prices")
+    job = WeeklyFactStream(spark, calendar, prices, Warehouse(f"{scratch}/wh"), buckets=2)
+    for batch in range(4):
+        job.handle_batch(wide, batch)
+    job.handle_batch(wide, 3)
+    state = spark.read.parquet(job.state.path)
+    assert {r[0] for r in state.groupBy("slot", "bucket").agg(F.count_distinct("batch_id")).select("count(DISTINCT batch_id)").collect()} == {1}
+    assert state.agg(F.min("batch_id")).first()[0] == 2
+    once = retail.weekly_fact(retail.daily_sales(wide), calendar, prices)
+    units = lambda df: df.agg(F.sum("units_sold"), F.count(F.lit(1))).first()
+    assert tuple(units(job.read_fact())) == (4 * units(once)[0], units(once)[1])
+
+
 def test_an_earlier_result_outlives_a_new_version(spark, scratch):
     warehouse = Warehouse(f"{scratch}/wh")
     warehouse.write(spark.range(3), "numbers")
