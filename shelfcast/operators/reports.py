@@ -384,3 +384,54 @@ def revenue_bridge_by_department(fact: DataFrame, weeks: int = 52) -> DataFrame:
         "cat_id", "dept_id", "previous_revenue", "current_revenue", "price_effect",
         (rest.cast("double") - F.col("price_effect")).alias("volume_effect"), "new_effect", "lost_effect",
     )
+
+
+def one_row_per_week(fact: DataFrame) -> DataFrame:
+    """Per series and week the fact row with the highest price, then the most units; NULL is lowest."""
+    row = F.struct(*(F.col(c) for c in fact.columns))
+    rank = F.struct("sell_price", "units_sold", *(c for c in fact.columns if c not in ("sell_price", "units_sold")))
+    best = fact.groupBy("item_id", "store_id", "week_start_date").agg(F.max_by(row, rank).alias("_row"))
+    return best.select("_row.*")
+
+
+def promotion_results(features: DataFrame, after_weeks: int = 4) -> DataFrame:
+    """What every past promotion brought, and whether sales sagged afterwards.
+
+    ``features`` has one row per series and week. A promotion is a longest run of a series' rows
+    with the promotion flag; missing weeks do not end it. Extra units and revenue are measured
+    against the trailing means before its first week. ``after_units`` is the mean of the up to
+    ``after_weeks`` rows that follow it before the next one.
+    """
+    series = Window.partitionBy("item_id", "store_id").orderBy("week_start_date")
+    promoted = F.col("promo_flag") == 1
+    starts = promoted & (F.coalesce(F.lag("promo_flag").over(series), F.lit(0)) != 1)
+    rows = features.withColumns({"_place": F.row_number().over(series), "_starts": starts.cast("int")})
+    rows = rows.withColumns({
+        "_episode": F.sum("_starts").over(series),
+        "_since": F.col("_place") - F.max(F.when(promoted, F.col("_place"))).over(series),
+    })
+    inside = lambda c: F.when(F.col("_since") == 0, F.col(c))
+    start = F.min_by(F.struct("week_start_date", "rolling_4w_units_mean", "rolling_4w_price_mean"), "week_start_date")
+    found = rows.where(F.col("_since") <= after_weeks).groupBy("item_id", "store_id", "_episode").agg(
+        start.alias("_first"),
+        F.count_if(F.col("_since") == 0).alias("weeks"),
+        F.count(inside("units_sold")).alias("_n"),
+        F.sum(inside("units_sold")).cast("bigint").alias("units"),
+        F.sum(inside("revenue")).cast("decimal(38,4)").alias("revenue"),
+        F.avg(F.when(F.col("_since") > 0, F.col("units_sold"))).alias("after_units"),
+    )
+    usual, price = F.col("_first.rolling_4w_units_mean"), F.col("_first.rolling_4w_price_mean")
+    known = lambda value: F.when(F.col("_n") > 0, F.round(value, 6))
+    return found.select(
+        "item_id",
+        "store_id",
+        F.col("_first.week_start_date").alias("first_week_start_date"),
+        "weeks",
+        "units",
+        "revenue",
+        usual.alias("baseline_units"),
+        price.alias("base_price"),
+        known(F.col("units") - F.col("_n") * usual).alias("extra_units"),
+        known(F.col("revenue").cast("double") - F.col("_n") * usual * price).alias("extra_revenue"),
+        "after_units",
+    )

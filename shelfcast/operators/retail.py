@@ -67,6 +67,54 @@ def daily_sales(wide: DataFrame) -> DataFrame:
     )
 
 
+def merge_deliveries(wide: DataFrame) -> DataFrame:
+    """One wide row per ``id``: the largest non-NULL value of every other column.
+
+    Deliveries carry no time, so the larger value stands, text in byte order. Merging a delivery
+    again, in any order or split, changes nothing. A series delivered very often is reduced in
+    every task before the shuffle.
+    """
+    return wide.groupBy("id").agg(*(F.max(F.col(c)).alias(c) for c in wide.columns if c != "id"))
+
+
+def suspected_stockouts(merged: DataFrame, calendar: DataFrame, usual_days: int = 28, least_lost: int = 10) -> DataFrame:
+    """Stretches of days without a sale that the days before them make unlikely.
+
+    ``merged`` has one wide row per series. A stretch is a longest run of consecutive days with 0
+    units; a NULL day ends it. Its usual units are the mean of the known units in the
+    ``usual_days`` days right before it, and stretches that lost at least ``least_lost`` units by
+    that measure are returned. The test multiplies whole numbers, so it is exact.
+    """
+    days = day_columns(merged.columns)
+    number = F.regexp_extract("d", r"(\d+)$", 1).cast("int")
+    day = daily_sales(merged).withColumn("day", number)
+    by_day = Window.partitionBy("id").orderBy("day")
+    before = by_day.rangeBetween(-usual_days, -1)
+    zero = F.col("units_sold").eqNullSafe(0)
+    # Within a run of zeros the day and the number of zeros so far grow alike.
+    run = F.col("day") - F.count_if(zero).over(by_day)
+    marked = day.select(
+        "id", "item_id", "store_id", "d", "day", zero.alias("zero"), run.alias("run"),
+        F.sum("units_sold").over(before).alias("known_units"), F.count("units_sold").over(before).alias("known_days"),
+    )
+    first = F.min(F.struct("day", "d", "known_units", "known_days"))
+    runs = marked.where("zero").groupBy("id", "item_id", "store_id", "run").agg(first.alias("first"), F.max("day").alias("last"), F.count(F.lit(1)).alias("days"))
+    units, known = F.col("first.known_units"), F.col("first.known_days")
+    dates = calendar.groupBy("d").agg(F.min("date").alias("first_date"))
+    found = runs.where((known > 0) & (units * F.col("days") >= least_lost * known)).withColumn("d", F.col("first.d"))
+    return found.join(broadcast_if_small(dates), "d", "left").select(
+        "id",
+        "item_id",
+        "store_id",
+        F.col("d").alias("first_d"),
+        "first_date",
+        "days",
+        (units / known).alias("usual_units"),
+        (units * F.col("days") / known).alias("lost_units"),
+        (F.col("last") == max(int(c.rpartition("_")[2]) for c in days)).cast("int").alias("ongoing"),
+    )
+
+
 def spread_if_few_partitions(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster when the scan yields fewer partitions than cores.
 

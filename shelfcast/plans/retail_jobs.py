@@ -58,6 +58,30 @@ def daily_sales_long(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read(spark, "daily_sales")
 
 
+def merge_sales_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the delivered series into those delivered before, and write their daily rows.
+
+    ``sales_deliveries`` keeps one wide row per series and takes in every run's delivery by key;
+    ``merged_daily_sales`` is its daily form.
+    """
+    wh = inputs.warehouse_for(spark, source_dir)
+    wh.merge(inputs.raw(spark, source_dir, "unit_sales_wide"), "sales_deliveries", retail.merge_deliveries)
+    wh.write(retail.daily_sales(wh.read(spark, "sales_deliveries")), "merged_daily_sales")
+    return wh.read(spark, "merged_daily_sales")
+
+
+def suspected_stockouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stretches without a sale that a series' usual demand makes unlikely."""
+    merged = retail.merge_deliveries(inputs.raw(spark, source_dir, "unit_sales_wide"))
+    return retail.suspected_stockouts(merged, inputs.raw(spark, source_dir, "retail_calendar"))
+
+
+def promotion_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extra units and revenue of every past promotion, and the weeks after it."""
+    fact = reports.one_row_per_week(inputs.fact(spark, source_dir))
+    return reports.promotion_results(retail.weekly_features(fact))
+
+
 def daily_sales_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily units with calendar date, week, events and the state's food-benefit flag."""
     return retail.daily_sales_enriched(

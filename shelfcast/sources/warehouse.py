@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -73,6 +74,18 @@ class Warehouse:
             return self.write(df, name)
         return write_table(df, path, mode="append")
 
+    def merge(self, rows: DataFrame, name: str, combine: Callable[[DataFrame], DataFrame]) -> int:
+        """Merge ``rows`` by key into table ``name``: ``combine`` gets old and new rows together.
+
+        A column that only one side has is NULL in the other's rows. If combining a row with
+        itself changes nothing, then neither does merging the same rows again, also after a stop.
+        """
+        try:
+            rows = self.read(rows.sparkSession, name).unionByName(rows, allowMissingColumns=True)
+        except AnalysisException:
+            pass  # the first rows of the table
+        return self.write(combine(rows), name)
+
     def reload(self, spark: SparkSession, df: DataFrame, name: str) -> int:
         """Empty table ``name`` and load ``df`` into it, keeping the table's schema.
 
