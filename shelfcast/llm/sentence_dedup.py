@@ -143,9 +143,12 @@ def dedup_sentences(
 
         return step
 
-    def with_text(found: DataFrame, how: str) -> DataFrame:
-        same = F.col(id_col).eqNullSafe(F.col("_doc")) & (F.xxhash64(text_col) == F.col("_version"))
-        return docs.join(found, same, how)
+    # Whole rows on both occasions, so that Spark moves the texts once and uses them twice.
+    rows = docs.select(F.struct(*(f"`{c}`" for c in docs.columns)).alias("_row"))
+
+    def with_text(found: DataFrame) -> DataFrame:
+        same = F.col(f"_row.{id_col}").eqNullSafe(F.col("_doc")) & (F.xxhash64(F.col(f"_row.{text_col}")) == F.col("_version"))
+        return rows.join(found, same, "left")
 
     # A sentence run is told from an anchor by its inverted, negative place.
     marks = map_texts(docs.select(*key, text_col), find, [T.StructField("_hash", longs), T.StructField("_at", ints)], ["_doc", "_version"], text_col)
@@ -154,7 +157,8 @@ def dedup_sentences(
     found = twice.groupBy("_doc", "_version").agg(F.collect_set("_at").alias("_found"))
 
     fields = [T.StructField("h1", longs), T.StructField("h2", longs), T.StructField("start", ints), T.StructField("end", ints)]
-    runs = map_texts(with_text(found, "inner").select("_doc", "_version", text_col, "_found"), compare, fields, ["_doc", "_version"], text_col, reads=["_found"])
+    texts = with_text(found).where("_found is not null").select("_row.*", "_doc", "_version", "_found")
+    runs = map_texts(texts, compare, fields, ["_doc", "_version"], text_col, reads=["_found", *docs.columns])
     runs = runs.select("_doc", "_version", F.explode(F.arrays_zip("h1", "h2", "start", "end")).alias("_run")).select("_doc", "_version", "_run.*")
     place = F.struct("_doc", "_version", "start")
     first = F.first(place).over(Window.partitionBy("h1", "h2").orderBy("_doc", "_version", "start"))
@@ -163,4 +167,4 @@ def dedup_sentences(
     spans = spans.select("_doc", "_version", F.col("_spans.start").alias("_starts"), F.col("_spans.end").alias("_ends"))
 
     fields = [T.StructField(text_col, T.StringType()), T.StructField("n_removed", T.LongType())]
-    return map_texts(with_text(spans, "left"), cut, fields, docs.columns, text_col, reads=["_starts", "_ends"])
+    return map_texts(with_text(spans).select("_row.*", "_starts", "_ends"), cut, fields, docs.columns, text_col, reads=["_starts", "_ends"])
