@@ -99,7 +99,7 @@ def dedup_sentences(
 
     Hashing every passage of a corpus would take several times its size. Each text therefore
     first gives a few anchors, of which equal passages share at least one; only the passages
-    around anchors that occur twice are hashed and compared, with 128 bits.
+    around anchors that occur twice are hashed and compared, with 96 bits.
     """
     longs, ints = T.ArrayType(T.LongType()), T.ArrayType(T.IntegerType())
     key = [F.col(id_col).alias("_doc"), F.xxhash64(text_col).alias("_version")]
@@ -129,7 +129,7 @@ def dedup_sentences(
                 around = np.unique(found[found >= 0][:, None] - back)
                 around = around[(around >= 0) & (around + passage_words <= len(words))]
                 starts, ends = np.concatenate([first, around]), np.concatenate([last, around + passage_words])
-                for column, values in zip(made, (hashes.of(starts, ends), hashes.of(starts, ends, 1), starts, ends), strict=True):
+                for column, values in zip(made, (ends - starts, starts, hashes.of(starts, ends), hashes.of(starts, ends, 1) >> 32), strict=True):
                     column.append(values)
             return made
 
@@ -156,14 +156,15 @@ def dedup_sentences(
     twice = marks.withColumn("_n", F.count("*").over(Window.partitionBy("_hash"))).where("_n > 1")
     found = twice.groupBy("_doc", "_version").agg(F.collect_set("_at").alias("_found"))
 
-    fields = [T.StructField("h1", longs), T.StructField("h2", longs), T.StructField("start", ints), T.StructField("end", ints)]
+    # What neighbouring rows have in common stands together, so that it takes no room in a shuffle.
+    fields = [T.StructField("length", ints), T.StructField("start", ints), T.StructField("h1", longs), T.StructField("h2", ints)]
     texts = with_text(found).where("_found is not null").select("_row.*", "_doc", "_version", "_found")
     runs = map_texts(texts, compare, fields, ["_doc", "_version"], text_col, reads=["_found", *docs.columns])
-    runs = runs.select("_doc", "_version", F.explode(F.arrays_zip("h1", "h2", "start", "end")).alias("_run")).select("_doc", "_version", "_run.*")
+    runs = runs.select("_doc", "_version", F.explode(F.arrays_zip("length", "start", "h1", "h2")).alias("_run")).select("_doc", "_version", "_run.*")
     place = F.struct("_doc", "_version", "start")
     first = F.first(place).over(Window.partitionBy("h1", "h2").orderBy("_doc", "_version", "start"))
     later = runs.withColumn("_first", first).where(~place.eqNullSafe(F.col("_first")))
-    spans = later.groupBy("_doc", "_version").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
+    spans = later.groupBy("_doc", "_version").agg(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end"))).alias("_spans"))
     spans = spans.select("_doc", "_version", F.col("_spans.start").alias("_starts"), F.col("_spans.end").alias("_ends"))
 
     fields = [T.StructField(text_col, T.StringType()), T.StructField("n_removed", T.LongType())]
