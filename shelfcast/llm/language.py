@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +13,6 @@ from shelfcast.llm.arrow import map_texts
 from shelfcast.llm.sampling import bounded_sample
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
-_LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -50,7 +48,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its calibrated probability."""
-        if not text or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         p = _softmax(self.logits(text) / self.temperature)
         return self.languages[int(p.argmax())], float(p.max())
@@ -104,7 +102,10 @@ def fit_language_model(
 
 
 def train_language_model(docs: DataFrame, per_language: int = 1500, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Fit a model on at most ``per_language`` labelled documents of each language."""
+    """Fit a model on at most ``per_language`` labelled documents of each language.
+
+    Without any labelled document, the model calls every text ``und``.
+    """
     rows = bounded_sample(docs.where(F.col(text_col) != "").select(id_col, text_col, lang_col), lang_col, per_language, id_col)
     frame = rows.orderBy(id_col).toPandas()
     return fit_language_model(frame[text_col].tolist(), frame[lang_col].tolist())
