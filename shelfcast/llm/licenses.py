@@ -11,19 +11,37 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Usual notices of each licence family.
+#: The notice that the GNU licences ask for, with their name and version left open.
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+#: Usual notices of each licence family. The lines that name a licence by its short identifier are added below.
 TEMPLATES = {
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        _GNU.format("Affero General Public License", 3),
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
         "You may not use this file except in compliance with the Apache License, Version 2.0.",
         "You may not use this file except in compliance with the License.",
     ],
     "All-Rights-Reserved": [
         "All rights reserved.",
     ],
+    "BSD": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted.",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    ],
+    "BSD-2-Clause": [
+        "Released under the BSD 2-Clause License.",
+    ],
     "BSD-3-Clause": [
         "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.",
     ],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0.",
@@ -37,18 +55,44 @@ TEMPLATES = {
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ],
+    "CC0-1.0": [
+        "Released under the CC0 1.0 Universal Public Domain Dedication.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        _GNU.format("General Public License", 2),
+    ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         "You can redistribute it under the terms of the GNU General Public License, version 3.",
+        _GNU.format("General Public License", 3),
+    ],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        _GNU.format("Lesser General Public License", 2.1),
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        _GNU.format("Lesser General Public License", 3),
     ],
     "MIT": [
+        "MIT License",
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
     ],
     "MPL-2.0": [
         "This file is subject to the terms of the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
 }
+for _name, _texts in TEMPLATES.items():
+    if _name not in ("All-Rights-Reserved", "BSD"):
+        _texts.append(f"Identifier: {_name}")
 #: Notices of no family above; the classifier learns from them what else a notice looks like.
 OTHER_NOTICES = [
     "This work is licensed under the terms of the Public Licence.",
@@ -56,15 +100,20 @@ OTHER_NOTICES = [
     "Copyright by the authors.",
     "Reproduced with permission of the copyright holder.",
     "Some rights reserved.",
+    "SPDX-License-Identifier: LicenseRef-Other",
     "No part of this work may be copied without written permission.",
 ]
 #: The classes of the classifier: plain text, each family, and other notices.
 FAMILIES = ["plain", *TEMPLATES, "unknown"]
-#: General words of a notice; a paragraph without any of them or an anchor is passed over.
-NOTICE_WORDS = "licen[cs]|copyright|©|rights|reserved|permission|permitted"
+#: What notices speak of; a paragraph without any of it is passed over.
+NOTICE_WORDS = r"licen[cs]|copyright|©|rights|reserved|permission|permitted|redistribut|\b(?:apache|bsd|cc0|cc.by|[al]?gpl|mozilla|mpl|creative commons)\b"
 #: Share of a template's word pairs that a paragraph must hold to confirm its family.
 AGREEMENT = 0.6
 FEATURES = 1 << 11
+#: Marks that start the lines of a comment in source code.
+COMMENT = r"(?m)^[ \t]*(?:#+|//+|/?\*+/?|--|;+)[ \t]*"
+#: A line break inside a sentence: the next line goes on in lower case, or this one ends in a word that needs another.
+WRAP = r"""(?<=[\p{L}\d,;"')])[ \t\r]*\n[ \t]*(?=[a-z("])|(?<=\b(?:a|and|by|for|in|of|or|the|this|to|under|with|GNU|General|Public))[ \t\r]*\n[ \t]*(?=\S)"""
 
 
 def _words(text: str) -> list[str]:
@@ -80,23 +129,6 @@ def _with_features(paragraphs: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="features").transform(split.withColumn("terms", terms).drop("_words"))
 
 
-def anchors(agreement: float = AGREEMENT) -> list[str]:
-    """Words of which every paragraph that agrees with a template has at least one.
-
-    For each template, long words are chosen until the pairs without any of them are too few
-    to reach the agreement.
-    """
-    chosen: set[str] = set()
-    for text in (t for texts in TEMPLATES.values() for t in texts):
-        words = _words(text)
-        pairs = set(zip(words, words[1:], strict=False))
-        for word in sorted(set(words), key=lambda w: (w in chosen, len(w), w), reverse=True):
-            if sum(not chosen & set(p) for p in pairs) < agreement * len(pairs):
-                break
-            chosen.add(word)
-    return sorted(chosen)
-
-
 def _examples(copies: int = 40, seed: int = 3) -> list[tuple[int, str]]:
     """Notices of each family with words left out or filler words around them."""
     rng, rows = random.Random(seed), []
@@ -118,7 +150,7 @@ def train_license_model(docs: DataFrame, background: int = 3000, text_col: str =
     """
     total = max(1, docs.count())
     some = docs.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < (1 << 30) * min(1.0, background / total))
-    plain = some.select(F.lit(0).alias("label"), F.substring_index(text_col, "\n", 1).alias("paragraph")).where("length(paragraph) > 0 and not lower(paragraph) rlike 'licen[cs]|copyright|©|rights reserved'").limit(background)
+    plain = some.select(F.lit(0).alias("label"), F.substring_index(text_col, "\n", 1).alias("paragraph")).where("length(paragraph) > 0 and not lower(paragraph) rlike 'licen[cs]|copyright|©|rights reserved|permission to|redistribut'").limit(background)
     known = docs.sparkSession.createDataFrame(_examples(), "label int, paragraph string")
     rows = _with_features(known.union(plain).coalesce(4))
     held = F.pmod(F.xxhash64("paragraph"), F.lit(4)) == 0
@@ -129,7 +161,7 @@ def train_license_model(docs: DataFrame, background: int = 3000, text_col: str =
 
 
 #: Version numbers and clause counts, by the words around them.
-_NUMBER = r"(?:version|licen[cs]e|by|nc|nd|sa|attribution|commercial|derivatives|derivs|alike|bsd|gpl|mpl|apache|v)[\s,(-]*v?(\d(?:\.\d+)?)(?!\d)"
+_NUMBER = r"(?:version|licen[cs]e|by|nc|nd|sa|attribution|commercial|derivatives|derivs|alike|bsd|gpl|mpl|apache|cc0|v)[\s,.(-]*v?(\d(?:\.\d+)?)(?!\d)"
 #: Words that make a licence another one.
 VARIANTS = {
     "nc": r"\bnc\b|non-?\s?commercial",
@@ -144,57 +176,60 @@ def _numbers(text: str) -> list[str]:
     return sorted({re.sub(r"\.0$", "", n) for n in re.findall(_NUMBER, text.lower())})
 
 
-def _agreement(family: Column, terms: Column, paragraph: Column) -> Column:
-    """The largest share of a template's word pairs, over the family's templates.
+def _confirmed(likely: Column, terms: Column, paragraph: Column) -> Column:
+    """The most probable family that a template confirms: a struct of probability, agreement and family.
 
-    A template only counts if the paragraph (in lower case) names its version or clause
-    count, and the same variants: those words set licences apart that else read alike.
+    A template confirms a paragraph that holds enough of its word pairs and (in lower case)
+    names its version or clause count and the same variants: those words set licences apart
+    that else read alike. Null if no template does.
     """
     numbers = F.transform(F.regexp_extract_all(paragraph, F.lit(_NUMBER), F.lit(1)), lambda n: F.regexp_replace(n, r"\.0$", ""))
     variants = F.concat_ws(" ", *(F.when(paragraph.rlike(p), F.lit(v)) for v, p in VARIANTS.items()))
-    shares = []
+    found = []
     for name, texts in TEMPLATES.items():
+        shares = []
         for text in texts:
             words = _words(text)
             pairs = F.array(*(F.lit(f"{a} {b}") for a, b in sorted(set(zip(words, words[1:], strict=False)))))
             same = variants == " ".join(v for v, p in VARIANTS.items() if re.search(p, text.lower()))
             for number in _numbers(text):
                 same &= F.array_contains(numbers, number)
-            shares.append(F.when((family == name) & same, F.size(F.array_intersect(terms, pairs)) / F.size(pairs)))
-    return F.greatest(*shares)
+            shares.append(F.when(same, F.size(F.array_intersect(terms, pairs)) / F.size(pairs)).otherwise(0.0))
+        share = F.greatest(*shares) if len(shares) > 1 else shares[0]
+        found.append(F.struct(likely[FAMILIES.index(name) - 1].alias("probability"), share.alias("agreement"), F.lit(name).alias("family")))
+    return F.array_max(F.filter(F.array(*found), lambda f: f["agreement"] >= AGREEMENT))
 
 
 def find_licenses(docs: DataFrame, model, believed: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The licence notices of every document: its id and ``notices``.
 
     A notice holds its ``paragraph`` number, ``family``, ``probability`` and ``agreement``
-    with the closest template. A paragraph counts if the classifier believes in a family and
-    a template of that family confirms it, version and variant included; where it is surely
-    a notice but no template agrees, the family is ``unknown``. ``probability`` is that of a
-    notice of any kind. Paragraphs without any word of a notice are passed over. Null and empty texts have no notices; repeated ids are
-    one document; other columns are not read.
+    with the closest template. A paragraph is a line; lines that a sentence runs across are
+    one, without the comment marks of source code. It counts if the classifier takes it for a
+    notice. Its family is the most probable one that a template confirms, version and variant
+    included, and ``unknown`` where no template agrees. ``BSD`` stands for the opening that
+    the two- and three-clause licences share. ``probability`` is that of a notice of any kind.
+    Paragraphs without any word of a notice are passed over. Null and empty texts have no
+    notices; repeated ids are one document; other columns are not read.
     """
-    anchor = rf"\b(?:{'|'.join(anchors())})\b|{NOTICE_WORDS}"
+    whole = F.regexp_replace(F.regexp_replace(text_col, COMMENT, ""), WRAP, " ")
     paragraphs = (
-        docs.where(F.lower(text_col).rlike(anchor))
-        .select(id_col, F.posexplode(F.split(text_col, "\n")).alias("at", "paragraph"))
-        .where(F.lower("paragraph").rlike(anchor))
+        docs.where(F.lower(text_col).rlike(NOTICE_WORDS))
+        .select(id_col, F.posexplode(F.split(whole, "\n")).alias("at", "paragraph"))
+        .where(F.lower("paragraph").rlike(NOTICE_WORDS))
     )
     scored = model.transform(_with_features(paragraphs))
-    likely = F.slice(vector_to_array("probability"), 2, len(FAMILIES) - 1)
-    named = scored.select(
-        id_col,
-        "at",
-        "terms",
-        "paragraph",
-        F.array(*map(F.lit, FAMILIES[1:]))[F.array_position(likely, F.array_max(likely)).cast("int") - 1].alias("family"),
-        (1 - vector_to_array("probability")[0]).alias("probability"),
+    probability = vector_to_array("probability")
+    believable = 1 - probability[0] >= believed
+    likely = F.slice(probability, 2, len(FAMILIES) - 1)
+    judged = scored.select(
+        id_col, "at", (1 - probability[0]).alias("probability"), believable.alias("_believable"),
+        F.when(believable, _confirmed(likely, F.col("terms"), F.lower("paragraph"))).alias("_best"),
     )
-    judged = named.withColumn("agreement", F.coalesce(_agreement(F.col("family"), F.col("terms"), F.lower("paragraph")), F.lit(0.0)))
-    family = F.when(F.col("agreement") >= AGREEMENT, F.col("family")).otherwise("unknown")
-    notice = F.struct(F.col("at").alias("paragraph"), family.alias("family"), "probability", "agreement")
-    believable = F.col("probability") >= believed
-    notices = judged.groupBy(id_col).agg(F.sort_array(F.collect_set(F.when(believable, notice))).alias("notices"))
+    family = F.coalesce("_best.family", F.lit("unknown"))
+    agreement = F.coalesce("_best.agreement", F.lit(0.0)).alias("agreement")
+    notice = F.struct(F.col("at").alias("paragraph"), family.alias("family"), "probability", agreement)
+    notices = judged.groupBy(id_col).agg(F.sort_array(F.collect_set(F.when(F.col("_believable"), notice))).alias("notices"))
     empty = F.expr("array()").cast(notices.schema["notices"].dataType)
     return docs.select(id_col).join(notices.withColumnRenamed(id_col, "_doc"), F.col(id_col).eqNullSafe(F.col("_doc")), "left").select(
         id_col, F.coalesce("notices", empty).alias("notices")

@@ -6,6 +6,7 @@ import base64
 import json
 import zlib
 from collections.abc import Callable
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -21,10 +22,6 @@ from shelfcast.session import checkpointed
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces that one task packs at a time.
 GROUP_SIZE = 50_000
-#: Groups that exchange documents with each other in one repacking step.
-FAN_IN = 16
-#: Pieces a group passes on at most, so that the groups of the next step are no larger than the first ones.
-MOST_RELEASED = GROUP_SIZE // FAN_IN
 #: Up to how many parts of the capacity the lower bound rounds lengths to.
 MOST_PARTS = 64
 
@@ -83,26 +80,39 @@ def token_pieces(
     return cut.select(id_col, F.explode("_pieces").alias("_piece")).select(id_col, "_piece.*")
 
 
-def fewest_sequences(lengths: np.ndarray, capacity: int) -> int:
-    """A lower bound on the sequences these lengths need, from dual-feasible functions.
+def least_shares(count: np.ndarray, capacity: int) -> np.ndarray:
+    """The share of a sequence that each length takes at least, by a dual-feasible function.
 
-    For each t up to half the capacity, lengths above ``capacity - t`` count as a whole
-    sequence and lengths below t as nothing. The lengths between count as they are, or
-    rounded to k-ths of the capacity: of lengths above a (k+1)-th, no more than k fit. No
-    packing can beat any of these sums.
+    ``count`` tells how often each length from 0 to ``capacity`` occurs. For each t up to half
+    the capacity, lengths above ``capacity - t`` count as a whole sequence and lengths below t
+    as nothing. The lengths between count as they are, or rounded to k-ths of the capacity: of
+    lengths above a (k+1)-th, no more than k fit. The shares in one sequence never exceed 1 for
+    any of these functions; the one with the largest sum over ``count`` is returned.
     """
-    count = np.bincount(lengths, minlength=capacity + 1)
     above = np.concatenate([np.cumsum(count[::-1])[::-1], [0]])
     size = np.arange(capacity + 1)
     t = np.arange(capacity // 2 + 1)
-    fewest = 0
+    most, shares = -1.0, np.zeros(capacity + 1)
     for k in range(MOST_PARTS + 1):
         whole = capacity * max(k, 1)
         rounded = np.where((k + 1) * size % capacity == 0, k * size, (k + 1) * size // capacity * capacity) if k else size
         tokens = np.concatenate([[0], np.cumsum(count * rounded)])
         totals = above[capacity - t + 1] * whole + tokens[capacity - t + 1] - tokens[t]
-        fewest = max(fewest, int(-(-totals.max() // whole)))
-    return fewest
+        if totals.max() / whole > most:
+            most, least = totals.max() / whole, totals.argmax()
+            shares = np.where(size > capacity - least, whole, np.where(size < least, 0, rounded)) / whole
+    return shares
+
+
+def _whole(shares: float) -> int:
+    """Shares rounded up to whole sequences; sums of fractions may be off by a little."""
+    return int(np.ceil(shares - 1e-6))
+
+
+def fewest_sequences(lengths: np.ndarray, capacity: int) -> int:
+    """A lower bound on the sequences these lengths need: no packing can beat it."""
+    count = np.bincount(lengths, minlength=capacity + 1)
+    return _whole(count @ least_shares(count, capacity))
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,24 +136,31 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset
 
 
-def _released(lengths: np.ndarray, sequence: np.ndarray) -> np.ndarray:
-    """Which pieces lie in the least-filled sequences, up to ``MOST_RELEASED`` pieces."""
-    emptiest = np.argsort(np.bincount(sequence, weights=lengths), kind="stable")
-    loose = np.zeros(len(emptiest), bool)
-    loose[emptiest[np.cumsum(np.bincount(sequence)[emptiest]) <= MOST_RELEASED]] = True
-    return loose[sequence]
+def _loose(lengths: np.ndarray, sequence: np.ndarray, capacity: int, most: int) -> np.ndarray:
+    """Which pieces a group hands on: those of its emptiest sequences, ``most`` pieces or one sequence, none of them full."""
+    filled = np.bincount(sequence, weights=lengths)
+    emptiest = np.argsort(filled, kind="stable")
+    loose = np.zeros(len(filled), bool)
+    loose[emptiest[np.cumsum(np.bincount(sequence)[emptiest]) <= most]] = True
+    loose[emptiest[0]] = True
+    return (loose & (filled < capacity))[sequence]
 
 
-def _group_packer(step: int, capacity: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Pack one group; from the second step on, only if that saves a sequence."""
+def _group_packer(step: int, capacity: int, shares: np.ndarray, exchange: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Pack one group, from the second round on only if that saves a sequence, and check it against its part of the bound."""
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         lengths, group = frame["length"].to_numpy(np.int64), int(frame["_group"].iloc[0])
+        held, saved = frame["sequence_id"].factorize()[0], 0
         sequence, offset = best_fit_decreasing(lengths, capacity)
-        if step == 0 or sequence.max() + 1 < frame["sequence_id"].nunique():
-            frame = frame.assign(sequence_id=(step << 56) + (group << 24) + sequence, offset=offset)
-        dense = frame["sequence_id"].factorize()[0]
-        return frame.assign(_open=_released(lengths, dense), _group=group // FAN_IN)
+        if step == 0 or sequence.max() < held.max():
+            saved = 0 if step == 0 else int(held.max() - sequence.max())
+            frame = frame.assign(sequence_id=(step << 50) + (group << 20) + sequence, offset=offset)
+            held = sequence
+        gap = held.max() + 1 > _whole(shares[lengths].sum())
+        most = len(frame) // (1 if exchange else 2) if gap else 0
+        first = np.arange(len(frame)) == 0
+        return frame.assign(_open=_loose(lengths, held, capacity, most), _saved=first * saved)
 
     return pack
 
@@ -151,34 +168,41 @@ def _group_packer(step: int, capacity: int) -> Callable[[pd.DataFrame], pd.DataF
 def pack_pieces(pieces: DataFrame, capacity: int = 1024, group_size: int = GROUP_SIZE) -> DataFrame:
     """Assign every piece a ``sequence_id`` and an ``offset`` in it.
 
-    Pieces are dealt into groups that are packed apart by best-fit decreasing. Each group
-    releases its least-filled sequences, a fixed number of pieces at most, and the released
-    pieces of several groups are packed again together; all others keep their place. The new packing
-    counts only if it takes fewer sequences. This goes on until one group is left, so what
-    the grouping costs does not grow with the number of groups.
+    Pieces are dealt into groups of about ``group_size`` that are packed apart by best-fit
+    decreasing. The lower bound on the whole table's sequences is a sum over its pieces, so each
+    group has its part of it. A group that takes no more sequences is certified: its packing
+    stays, but for the emptiest sequence, since the parts of many groups round up many times. A group with a gap hands on every sequence that has room left. What is handed
+    on is dealt into new groups of the same size and packed again, where that takes fewer
+    sequences. Gaps are exchanged as long as a round saves a sequence for every ten groups;
+    after that each hands on at most half of its pieces, until one group is left.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    groups = max(1, -(-pieces.count() // group_size))
-    keys = [F.col(f"`{c}`") for c in pieces.columns if c in ("doc_id", "piece")] or [F.col(f"`{c}`") for c in pieces.columns]
-    state = pieces.select(
+    # Written first: the deal goes by position, so that repeated rows spread like all others.
+    state = checkpointed(pieces.drop("sequence_id", "offset"))
+    columns = [*state.columns, "sequence_id", "offset"]
+    count = np.zeros(capacity + 1, np.int64)
+    for length, n in state.groupBy("length").count().collect():
+        count[length] = n
+    shares, groups = least_shares(count, capacity), max(1, -(-int(count.sum()) // group_size))
+    state = state.select(
         "*",
         F.lit(None).cast("long").alias("sequence_id"),
         F.lit(None).cast("long").alias("offset"),
-        F.pmod(F.xxhash64(*keys), F.lit(groups)).alias("_group"),
+        F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).alias("_group"),
         F.lit(True).alias("_open"),
+        F.lit(0).cast("long").alias("_saved"),
     )
-    settled, step = [], 0
+    settled, step, exchange = [], 0, True
     while True:
-        packed = checkpointed(state.groupBy("_group").applyInPandas(_group_packer(step, capacity), state.schema))
-        if groups == 1:
+        packed = checkpointed(state.groupBy("_group").applyInPandas(_group_packer(step, capacity, shares, exchange), state.schema))
+        left, saved = packed.agg(F.count_if("_open"), F.coalesce(F.sum("_saved"), F.lit(0))).first()
+        exchange = exchange and (step == 0 or 10 * saved >= groups)
+        if not left or groups == 1:
             settled.append(packed)
             break
         settled.append(packed.where("not _open"))
-        state, groups, step = packed.where("_open"), -(-groups // FAN_IN), step + 1
-    done = settled[0]
-    for part in settled[1:]:
-        done = done.union(part)
-    return done.drop("_group", "_open")
+        groups = -(-left // group_size) if exchange else min(-(-left // group_size), -(-groups // 2))
+        state, step = packed.where("_open").withColumn("_group", F.pmod(F.xxhash64("sequence_id"), F.lit(groups))), step + 1
+    return reduce(DataFrame.union, settled).select(*columns)
 
 
 def pack_documents(
@@ -191,7 +215,7 @@ def pack_documents(
     texts are a single end token. Repeated rows are packed each time they occur; other
     columns are not read.
     """
-    return pack_pieces(checkpointed(token_pieces(docs, encoder_path, capacity, end_id, id_col, text_col)), capacity)
+    return pack_pieces(token_pieces(docs, encoder_path, capacity, end_id, id_col, text_col), capacity)
 
 
 def packed_sequences(
