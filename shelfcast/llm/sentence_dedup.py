@@ -99,7 +99,8 @@ def dedup_sentences(
 
     Hashing every passage of a corpus would take several times its size. Each text therefore
     first gives a few anchors, of which equal passages share at least one; only the passages
-    around anchors that occur twice are hashed and compared, with 96 bits.
+    around anchors that occur twice are hashed and compared, with 96 bits. Of equal texts only
+    the first is compared: in the others every stretch that is long enough goes.
     """
     longs, ints = T.ArrayType(T.LongType()), T.ArrayType(T.IntegerType())
     key = [F.col(id_col).alias("_doc"), F.xxhash64(text_col).alias("_version")]
@@ -136,10 +137,15 @@ def dedup_sentences(
         return step
 
     def cut():
+        def left(text, starts, ends, copied):
+            if copied:
+                words, bounds = words_and_sentences(text)
+                starts, ends = ([0], [len(words)]) if len(words) >= passage_words else sentence_runs(words, bounds, run_length, min_chars)
+            return without_runs(text, np.array(starts), np.array(ends)) if starts is not None and len(starts) else (text, 0)
+
         def step(shard):
-            rows = zip(*(shard[c].to_pylist() for c in (text_col, "_starts", "_ends")), strict=True)
-            left = [without_runs(t, np.array(a), np.array(b)) if a else (t, 0) for t, a, b in rows]
-            return [t for t, _ in left], [n for _, n in left]
+            rows = zip(*(shard[c].to_pylist() for c in (text_col, "_starts", "_ends", "_copied")), strict=True)
+            return tuple(zip(*(left(*row) for row in rows), strict=True))
 
         return step
 
@@ -153,8 +159,18 @@ def dedup_sentences(
     # A sentence run is told from an anchor by its inverted, negative place.
     marks = map_texts(docs.select(*key, text_col), find, [T.StructField("_hash", longs), T.StructField("_at", ints)], ["_doc", "_version"], text_col)
     marks = marks.select("_doc", "_version", F.explode(F.arrays_zip("_hash", "_at")).alias("_mark")).select("_doc", "_version", "_mark.*")
-    twice = marks.withColumn("_n", F.count("*").over(Window.partitionBy("_hash"))).where("_n > 1")
-    found = twice.groupBy("_doc", "_version").agg(F.collect_set("_at").alias("_found"))
+    # Equal texts have the same marks at the same places; that alone is no reason to compare them.
+    alike = Window.partitionBy("_hash")
+    differs = [F.min(c).over(alike) != F.max(c).over(alike) for c in ("_version", "_at")]
+    twice = marks.withColumn("_twice", differs[0] | differs[1]).where("_twice").select("_doc", "_version", "_at")
+
+    texts = docs.where(F.col(text_col).isNotNull()).select(*key, F.xxhash64(F.lit(1), text_col).alias("_check"))
+    firsts = texts.groupBy("_version", "_check").agg(F.min(F.struct("_doc")).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
+    copies = texts.join(firsts, ["_version", "_check"]).where(~F.struct("_doc").eqNullSafe(F.col("_first"))).select("_doc", "_version").distinct()
+
+    # A copy's row without a place marks the document as copied.
+    found = twice.unionByName(copies.withColumn("_at", F.lit(None).cast("int"))).groupBy("_doc", "_version")
+    found = found.agg(F.collect_set("_at").alias("_found"), F.bool_or(F.col("_at").isNull()).alias("_copied")).where("not _copied").drop("_copied")
 
     # What neighbouring rows have in common stands together, so that it takes no room in a shuffle.
     fields = [T.StructField("length", ints), T.StructField("start", ints), T.StructField("h1", longs), T.StructField("h2", ints)]
@@ -165,7 +181,8 @@ def dedup_sentences(
     first = F.first(place).over(Window.partitionBy("h1", "h2").orderBy("_doc", "_version", "start"))
     later = runs.withColumn("_first", first).where(~place.eqNullSafe(F.col("_first")))
     spans = later.groupBy("_doc", "_version").agg(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end"))).alias("_spans"))
-    spans = spans.select("_doc", "_version", F.col("_spans.start").alias("_starts"), F.col("_spans.end").alias("_ends"))
+    spans = spans.select("_doc", "_version", F.col("_spans.start").alias("_starts"), F.col("_spans.end").alias("_ends"), F.lit(False).alias("_copied"))
+    spans = spans.unionByName(copies.withColumn("_copied", F.lit(True)), allowMissingColumns=True)
 
     fields = [T.StructField(text_col, T.StringType()), T.StructField("n_removed", T.LongType())]
-    return map_texts(with_text(spans).select("_row.*", "_starts", "_ends"), cut, fields, docs.columns, text_col, reads=["_starts", "_ends"])
+    return map_texts(with_text(spans).select("_row.*", "_starts", "_ends", "_copied"), cut, fields, docs.columns, text_col, reads=["_starts", "_ends", "_copied"])
