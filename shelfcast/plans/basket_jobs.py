@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.operators import baskets, forecasting, modeling, next_basket, quality
+from shelfcast.operators import baskets, forecasting, modeling, next_basket, quality, segments
 from shelfcast.operators.forecasting import ModelArtifact
 from shelfcast.plans import inputs
 from shelfcast.session import checkpointed
@@ -167,6 +167,12 @@ def next_basket_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     return next_basket.next_basket_predictions(candidates, orders, model)
 
 
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five groups of customers who buy alike, for targeted offers."""
+    habits = segments.customer_habits(inputs.raw(spark, source_dir, "basket_orders"), inputs.raw(spark, source_dir, "order_lines_prior"))
+    return segments.customer_segments(habits)
+
+
 def order_time_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders per day of week and hour."""
     return baskets.order_time_profile(inputs.raw(spark, source_dir, "basket_orders"))
