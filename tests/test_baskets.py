@@ -87,3 +87,12 @@ def test_user_product_reorder_features(spark):
     row = baskets.user_product_reorder_features(orders, lines).first()
     assert (row["user_id"], row["product_id"], row["orders"], row["last_week_id"]) == (7, 5, 2, 1)
     assert abs(row["reorder_share"] - 1 / 3) < 1e-12
+
+
+def test_distinct_orders_need_no_second_shuffle_of_the_lines(spark):
+    orders = spark.createDataFrame([(1, 7, 1, "prior", None)], "order_id long, user_id long, order_number int, eval_set string, days_since_prior_order double")
+    lines = spark.createDataFrame([(1, 5, 1, 0), (1, 5, 2, 1)], "order_id long, product_id long, add_to_cart_order int, reordered int")
+    found = baskets.user_product_reorder_features(orders, lines)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan and plan.count("Exchange hashpartitioning") == 3
+    assert [tuple(r) for r in found.collect()] == [(7, 5, 1, 0, 0.5)]
