@@ -262,10 +262,11 @@ def weekly_units(daily: DataFrame, calendar: DataFrame, events: str = "max") ->
 def attach_prices(weeks: DataFrame, prices: DataFrame) -> DataFrame:
     """Left-join weekly rows to every price row of the same store, item and week.
 
-    Repeated price rows repeat the week; an unpriced week keeps a NULL price and revenue.
+    Repeated price rows repeat the week; an unpriced week keeps a NULL price and revenue. Prices
+    are merged, never broadcast: a few MB of their compressed files hold millions of rows.
     """
     p = prices.select(*PRICE_KEYS, F.col("sell_price").cast(schemas.PRICE).alias("sell_price"))
-    joined = weeks.join(p, PRICE_KEYS, "left")
+    joined = weeks.join(p.hint("merge"), PRICE_KEYS, "left")
     return joined.select(
         *GROUP_KEYS[:-1],
         "wm_yr_wk",
