@@ -191,3 +191,9 @@ def test_revenue_bridge_adds_up(spark):
     row = reports.revenue_bridge_by_department(fact, weeks=2).first()
     names = ["previous_revenue", "current_revenue", "price_effect", "volume_effect", "new_effect", "lost_effect"]
     assert [float(row[n]) for n in names] == [20, 80, 20, 0, 40, 0]
+
+
+def test_prices_are_merged_and_not_sent_to_every_task(spark):
+    weeks = retail.weekly_units(retail.daily_sales(three_store_wide(spark)), three_day_calendar(spark))
+    plan = retail.attach_prices(weeks, one_price(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [store_id" in plan
