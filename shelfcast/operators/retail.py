@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.functions import pricing
-from shelfcast.operators.common import broadcast_if_small
+from shelfcast.operators.common import broadcast_if_small, split_by_key
 from shelfcast.sources.tables import day_columns
 
 GROUP_KEYS = ["item_id", "dept_id", "cat_id", "store_id", "state_id", "wm_yr_wk"]
@@ -71,10 +71,13 @@ def merge_deliveries(wide: DataFrame) -> DataFrame:
     """One wide row per ``id``: the largest non-NULL value of every other column.
 
     Deliveries carry no time, so the larger value stands, text in byte order. Merging a delivery
-    again, in any order or split, changes nothing. A series delivered very often is reduced in
-    every task before the shuffle.
+    again, in any order or split, changes nothing. Series delivered once stay in place; one
+    delivered very often is reduced in every task before the shuffle.
     """
-    return wide.groupBy("id").agg(*(F.max(F.col(c)).alias(c) for c in wide.columns if c != "id"))
+    others = [c for c in wide.columns if c != "id"]
+    repeated = wide.groupBy("id").count().where("count > 1")
+    again, once = split_by_key(wide, repeated, "id")
+    return once.select("id", *others).unionByName(again.groupBy("id").agg(*(F.max(F.col(c)).alias(c) for c in others)))
 
 
 def suspected_stockouts(merged: DataFrame, calendar: DataFrame, usual_days: int = 28, least_lost: int = 10) -> DataFrame:
