@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.functions import pricing
-from shelfcast.operators.common import broadcast_if_small, split_by_key
+from shelfcast.operators.common import ROWS_PER_TASK, broadcast_if_small, split_by_key, tasks_for
 from shelfcast.sources.tables import day_columns
 
 GROUP_KEYS = ["item_id", "dept_id", "cat_id", "store_id", "state_id", "wm_yr_wk"]
@@ -45,20 +45,22 @@ def series_order(descending: bool = False) -> list:
     return [F.asc_nulls_first(c) for c in SERIES_ORDER]
 
 
-def daily_sales(wide: DataFrame) -> DataFrame:
+def daily_sales(wide: DataFrame, spread: bool = True) -> DataFrame:
     """One row per wide row and day column: the six ids, ``d`` and ``units_sold``.
 
     Day columns are found by their ``d_<n>`` names. NULL and zero cells stay, and repeated
     wide rows give repeated daily rows. The day values are packed into one array and
     exploded with their position, which is much cheaper than a generic unpivot over
-    hundreds of columns; the day name is looked up by that position.
+    hundreds of columns; the day name is looked up by that position. With ``spread`` off, the
+    rows stay in the partitions they come in.
     """
     days = day_columns(wide.columns)
     if not days:
         raise ValueError("the wide sales table has no d_<n> day columns")
     ids = schemas.SERIES_ID_COLUMNS
     names = F.array(*[F.lit(c) for c in days])
-    packed = spread_if_few_partitions(wide.select(*ids, F.array(*[F.col(c) for c in days]).alias("_units")))
+    packed = wide.select(*ids, F.array(*[F.col(c) for c in days]).alias("_units"))
+    packed = spread_if_few_partitions(packed) if spread else packed
     exploded = packed.select(*ids, F.posexplode("_units").alias("pos", "units_sold"))
     return exploded.select(
         *ids,
@@ -90,7 +92,9 @@ def suspected_stockouts(merged: DataFrame, calendar: DataFrame, usual_days: int
     """
     days = day_columns(merged.columns)
     number = F.regexp_extract("d", r"(\d+)$", 1).cast("int")
-    day = daily_sales(merged).withColumn("day", number)
+    # Dealt out by series as wide rows, so the daily rows need no shuffle of their own.
+    dealt = merged.repartition(tasks_for(merged, ROWS_PER_TASK // len(days)), "id")
+    day = daily_sales(dealt, spread=False).withColumn("day", number)
     by_day = Window.partitionBy("id").orderBy("day")
     before = by_day.rangeBetween(-usual_days, -1)
     zero = F.col("units_sold").eqNullSafe(0)
