@@ -53,6 +53,14 @@ def test_next_week_of_a_small_series(spark):
     assert retail.next_week_rows(two_item_fact(spark), calendar.where("wm_yr_wk <= 7"), prices).where("item_id = 'A'").count() == 0
 
 
+def test_next_week_prices_are_merged_not_broadcast(spark, small_dir):
+    """A price file of a few MB holds millions of rows, too many to send to every task."""
+    calendar, prices = read_table(spark, small_dir, "retail_calendar"), read_table(spark, small_dir, "sell_prices")
+    rows = retail.next_week_rows(inputs.fact(spark, small_dir), calendar, prices)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "store_id" in line]
+
+
 def test_best_price_matches_single_what_ifs(spark, small_dir):
     latest = scenarios.latest_feature_row(inputs.features(spark, small_dir)).limit(40)
     latest = spark.createDataFrame(latest.collect(), latest.schema)
