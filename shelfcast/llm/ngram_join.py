@@ -325,21 +325,30 @@ def _meet(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return run
 
 
-def common_shingles(docs: DataFrame, n: int, id_col: str, text_col: str, looked_at: int = 4000, share: float = 0.0015) -> np.ndarray:
-    """Hashes of shingles that many unlike documents hold, such as those of a shared notice.
+#: Shingles that a larger share of all documents holds are common.
+COMMON_SHARE = 0.0015
 
-    They are read off at most ``looked_at`` documents. The join gives the same result for any
-    list; a good one keeps documents apart that share a passage and little else.
-    """
 
-    def start():
-        return lambda shard: ([shingles(t, n).view(np.int64) for t in shard[text_col].to_pylist()],)
+def often_held(sets: list[np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes that at least ``least`` of the sets hold, never fewer than two, and in how many."""
+    grams, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
+    often = counts >= max(2, least)
+    return grams[often], counts[often]
+
 
-    part = min(1.0, 0.9 * looked_at / max(1, docs.count()))
-    some = docs.where(F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 30)) < part * (1 << 30)).limit(looked_at)
-    grams = map_texts(some, start, [T.StructField("_grams", T.ArrayType(T.LongType()))], [], text_col)
-    counts = grams.select(F.explode("_grams").alias("gram")).groupBy("gram").count().where(F.col("count") >= max(5, share * looked_at))
-    return np.sort(counts.toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
+def common_shingles(counted: DataFrame, share: float = COMMON_SHARE) -> np.ndarray:
+    """Sorted hashes of shingles that many unlike documents hold, such as those of a shared notice.
+
+    ``counted`` has a row per document; ``_often`` and ``_holders`` tell, once for every few thousand
+    documents, which shingles at least half of ``share`` of them hold, and how many do. What stays
+    below that everywhere is rare overall. The sums so lack less than half of ``share``: every
+    shingle of a larger share is found, and none of less than half of it. The join gives the
+    same result for any list; a good one keeps documents apart that share a passage and little else.
+    """
+    told = counted.where("_often is not null").select(F.explode(F.arrays_zip("_often", "_holders")).alias("_told"))
+    sums = told.groupBy(F.col("_told._often").alias("gram")).agg(F.sum("_told._holders").alias("holders"))
+    common = sums.where(F.col("holders") >= max(6, share / 2 * counted.count())).select("gram")
+    return np.sort(common.toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
 
 
 def similar_documents(
@@ -360,12 +369,15 @@ def similar_documents(
     Returns per document its id, ``n_shingles`` and ``component_id``, the smallest id it can
     reach over links. Repeated rows get equal results; other columns are not read.
     """
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, n, id_col, text_col))
 
     def count():
         def step(shard):
             sets = [shingles(t, n) for t in shard[text_col].to_pylist()]
-            return [len(s) for s in sets], [node_of(s) for s in sets]
+            nodes = [node_of(s) for s in sets]
+            # Equal sets count once; the shard's first row tells what its documents have in common.
+            often, holders = often_held([*dict(zip(nodes, sets, strict=True)).values()], COMMON_SHARE / 2 * len(sets))
+            others = [None] * (len(sets) - 1)
+            return [len(s) for s in sets], nodes, [often.view(np.int64), *others], [holders, *others]
 
         return step
 
@@ -386,8 +398,11 @@ def similar_documents(
 
         return step
 
+    told = [T.StructField(c, T.ArrayType(T.LongType())) for c in ("_often", "_holders")]
     sizes = [T.StructField("n_shingles", T.LongType()), T.StructField("_node", T.LongType())]
-    signed = checkpointed(map_texts(docs, count, sizes, [id_col], text_col))
+    counted = checkpointed(map_texts(docs, count, [*sizes, *told], [id_col], text_col))
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(counted))
+    signed = counted.drop("_often", "_holders")
     fields = [
         T.StructField("node", T.LongType()),
         T.StructField("_keys", T.ArrayType(T.LongType())),

@@ -82,6 +82,20 @@ def test_similar_documents_match_all_pairs(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
+def test_common_shingles_are_counted_over_all_documents(spark):
+    """Made-up texts: notice i stands in i * 5 of 6,000 documents, everything else in one."""
+    texts = [f"w{i} x{i} " + " ".join(f"notice{k} says so" for k in range(1, 7) if i % 1200 < k) for i in range(6000)]
+    sets = [ngram_join.shingles(t, 3) for t in texts]
+    shards = [ngram_join.often_held(sets[i : i + 3000], ngram_join.COMMON_SHARE / 2 * 3000) for i in (0, 3000)]
+    rows = [([int(x) for x in g.view(np.int64)], [int(n) for n in c]) for g, c in shards]
+    counted = spark.createDataFrame(rows + [(None, None)] * 5998, "_often array<long>, _holders array<long>")
+    found = set(ngram_join.common_shingles(counted).tolist())
+    grams, holders = np.unique(np.concatenate(sets), return_counts=True)
+    share = ngram_join.COMMON_SHARE * len(texts)
+    assert {*grams[holders >= share].tolist()} <= found <= {*grams[holders >= share / 2].tolist()}
+    assert found
+
+
 def test_near_copies_are_compared_about_once_each(monkeypatch):
     rng, compared, plain = np.random.default_rng(7), [], ngram_join.can_link
     bases = [rng.integers(0, 1 << 63, 100).astype(np.uint64) for _ in range(3)]
