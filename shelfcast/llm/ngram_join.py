@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from shelfcast.llm.arrow import map_texts
 from shelfcast.llm.components import connected_components
-from shelfcast.operators.common import broadcast_if_small, split_by_key
+from shelfcast.operators.common import split_by_key
 from shelfcast.session import checkpointed
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -447,7 +447,8 @@ def _joined(docs, members, n, percent, id_col, text_col, block_bytes) -> DataFra
         return lambda shard: ([shingles(t, n).tobytes() for t in shard[text_col].to_pylist()],)
 
     texts, _ = split_by_key(docs.select(F.col(id_col).alias("_first"), F.col(text_col)), members.select(F.col("first").alias("_first")), "_first")
-    texts = texts.join(broadcast_if_small(dealt), "_first")
+    # Merged, as the driver would hold a sent list several times over.
+    texts = texts.join(dealt.hint("merge"), "_first")
     sets = map_texts(texts, start, [T.StructField("grams", T.BinaryType())], ["node", "block", "parts", "part"], text_col)
     pair = F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.xxhash64("block", F.least(i, "part"), F.greatest(i, "part"))))
 

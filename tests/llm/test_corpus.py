@@ -96,6 +96,14 @@ def test_common_shingles_are_counted_over_all_documents(spark):
     assert found
 
 
+def test_near_duplicate_stage_sends_no_lists_to_the_tasks(spark):
+    """Made-up texts; only the hashes that tell documents with a partner apart are broadcast."""
+    docs = documents(spark, [" ".join(f"word{i // 2}x{k}" for k in range(40)) + f" end{i % 2}" for i in range(20)])
+    plan = corpus_pipeline.one_of_each(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert joins and all("_hash" in line for line in joins)
+
+
 def test_near_copies_are_compared_about_once_each(monkeypatch):
     rng, compared, plain = np.random.default_rng(7), [], ngram_join.can_link
     bases = [rng.integers(0, 1 << 63, 100).astype(np.uint64) for _ in range(3)]
