@@ -105,7 +105,8 @@ def product_pair_affinity(prior_lines: DataFrame, products: DataFrame, part_size
     against the number expected if they were bought independently.
 
     The products of an order meet in parts of about ``part_size``, each pair of parts on its own,
-    so the pairs of a huge order are counted by many tasks.
+    so the pairs of a huge order are counted by many tasks. Both sides are dealt out about equally
+    many rows to a task.
     """
     known = products.select("product_id").distinct()
     held = prior_lines.select("order_id", "product_id").distinct().join(broadcast_if_small(known), "product_id", "left_semi")
@@ -114,11 +115,12 @@ def product_pair_affinity(prior_lines: DataFrame, products: DataFrame, part_size
     all_orders = held.select("order_id").distinct().count()
 
     parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("order_id")) / part_size).cast("int")
-    dealt = held.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("product_id"), "parts").cast("int"))
+    tasks, meeting = tasks_for(held), ["order_id", "_a", "_b"]
+    dealt = held.repartition(tasks, "order_id").withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("product_id"), "parts").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     a = dealt.select("order_id", F.col("part").alias("_a"), F.col("other").alias("_b"), F.col("product_id").alias("product_a"))
     b = dealt.select("order_id", F.col("other").alias("_a"), F.col("part").alias("_b"), F.col("product_id").alias("product_b"))
-    pairs = a.join(b, ["order_id", "_a", "_b"]).where("product_a < product_b")
+    pairs = a.repartition(tasks, *meeting).join(b.repartition(tasks, *meeting).hint("merge"), meeting).where("product_a < product_b")
     together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
 
     counts = broadcast_if_small(bought)

@@ -96,3 +96,12 @@ def test_distinct_orders_need_no_second_shuffle_of_the_lines(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan and plan.count("Exchange hashpartitioning") == 3
     assert [tuple(r) for r in found.collect()] == [(7, 5, 1, 0, 0.5)]
+
+
+def test_product_pairs_meet_in_tasks_of_bounded_size(spark):
+    """Both sides of the pair join are dealt out by a number of rows, not by compressed bytes."""
+    lines = spark.createDataFrame([(i // 3, i % 5) for i in range(30)], "order_id long, product_id long")
+    products = spark.createDataFrame([(i,) for i in range(5)], "product_id long")
+    plan = baskets.product_pair_affinity(lines, products)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line and "_a#" in line and "_b#" in line]
+    assert len(dealt) == 2
