@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import zlib
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from operator import eq
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,6 +138,15 @@ def _views(docs: DataFrame, metadata: list[str], keep: list[str], text_col: str)
     return map_texts(docs, start, fields, keep, text_col, reads=metadata)
 
 
+_VIEW_FIELDS = T.StructType(
+    [
+        T.StructField("view", T.IntegerType()),
+        T.StructField("weights", T.ArrayType(T.DoubleType())),
+        *(T.StructField(name, T.DoubleType()) for name in ("bias", "slope", "shift")),
+    ]
+)
+
+
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -155,13 +165,22 @@ def train_quality_model(
     chosen = bounded_sample(named, "quality", per_label, id_col)
     pool = bounded_sample(docs.select(id_col, F.lit(-1).alias("quality")).join(named, id_col, "left_anti"), "quality", unlabelled, id_col)
     picked = F.broadcast(chosen.select(id_col, "quality").union(pool.select(id_col, "quality")).withColumnRenamed("quality", "_quality"))
-    frame = _views(docs.join(picked, id_col), metadata, [id_col, "_quality"], text_col).orderBy(id_col).toPandas()
-    quality = frame["_quality"].to_numpy()
-    if not {0, 1} <= set(quality):
-        return [View(np.zeros(CONTENT_SIZE), 5.0), View(np.zeros(METADATA_SIZE), 5.0)]
     sizes = {"_content": CONTENT_SIZE, "_metadata": METADATA_SIZE}
-    views = [np.frombuffer(b"".join(frame.pop(c)), np.float16).reshape(-1, n).astype(np.float32) for c, n in sizes.items()]
-    return co_train(views, quality)
+
+    def fit(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(id_col)
+        quality = frame["_quality"].to_numpy()
+        if not {0, 1} <= set(quality):
+            return pd.DataFrame(columns=_VIEW_FIELDS.names)
+        views = [np.frombuffer(b"".join(frame.pop(c)), np.float16).reshape(-1, n).astype(np.float32) for c, n in sizes.items()]
+        return pd.DataFrame([(i, *astuple(v)) for i, v in enumerate(co_train(views, quality))], columns=_VIEW_FIELDS.names)
+
+    # The sample is bounded, so one task fits it; only the weights come back to the driver.
+    sample = _views(docs.join(picked, id_col), metadata, [id_col, "_quality"], text_col)
+    fitted = sorted(sample.groupBy().applyInPandas(fit, _VIEW_FIELDS).collect())
+    if not fitted:
+        return [View(np.zeros(n), 5.0) for n in sizes.values()]
+    return [View(np.array(weights), *rest) for _, weights, *rest in fitted]
 
 
 def score_quality(docs: DataFrame, views: list[View], metadata: list[str], keep: list[str] | None = None, text_col: str = "text") -> DataFrame:

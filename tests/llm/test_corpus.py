@@ -321,6 +321,15 @@ def test_two_views_tell_junk_from_prose(spark):
     assert all((scores[i] > 0.5) == (i < 60) for i in range(121))
 
 
+def test_quality_model_is_fitted_outside_the_driver(spark, monkeypatch):
+    docs = documents(spark, ["a page of plain words", "BUY!! CLICK $$$"] * 30)
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(60)], "doc_id long, quality int")
+    monkeypatch.setattr(type(docs), "toPandas", lambda self: pytest.fail("page features reach the driver"))
+    assert [v.weights.any() for v in quality.train_quality_model(docs, labels, [])] == [True, True]
+    one_kind = quality.train_quality_model(docs, labels.where("quality = 1"), [])
+    assert [(v.weights.any(), v.bias) for v in one_kind] == [(False, 5.0)] * 2
+
+
 def test_licence_notices_are_found_and_confirmed(spark):
     plain = ["Some words under the old tree.\nMore of them.", "A version without any terms.", None, ""] * 20
     docs = documents(spark, ["Text.\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0."] + plain)
