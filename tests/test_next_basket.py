@@ -60,6 +60,14 @@ def test_reorder_model_learns_habits(spark, scratch):
     assert all((r.reorder_probability > 0.5) == (r.product_id == 1) for r in found)
 
 
+def test_candidates_stay_dealt_by_user(spark):
+    """Habits are dealt out by a number of rows, not by compressed bytes, and all later steps keep to that."""
+    orders, lines = _baskets(spark)
+    plan = next_basket.reorder_candidates(orders, lines)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(user_id" in plan and "REPARTITION_BY_NUM" in plan
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line and "product_id" in line]
+
+
 def test_no_known_repeat_purchase(spark, scratch):
     orders, lines = _baskets(spark)
     candidates = next_basket.reorder_candidates(orders, lines)
